@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import reports
+from fleetlens.plans import blocking, locks, reports
 from fleetlens.sources.tables import Tables
 
 
@@ -72,3 +72,39 @@ def long_running_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def lock_wait_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lock_wait_pairs(Tables(spark, folder).lock_requests)
+
+
+def blocking_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return blocking.blocking_chains(Tables(spark, folder).requests)
+
+
+def head_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return blocking.head_blockers(t.requests, t.sessions)
+
+
+def deadlock_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return blocking.deadlock_cycles(Tables(spark, folder).requests)
+
+
+def blocking_by_login(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return blocking.blocking_by_login(t.requests, t.sessions)
+
+
+def blocked_wait_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return blocking.blocked_wait_by_type(Tables(spark, folder).requests)
+
+
+def lock_contention_by_object(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return locks.lock_contention_by_object(t.lock_requests, t.db_objects)
+
+
+def hot_objects_by_locks(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return locks.hot_objects_by_locks(t.lock_requests, t.db_objects)
+
+
+def lock_mode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return locks.lock_mode_counts(Tables(spark, folder).lock_requests)
