@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import blocking, locks, reports
+from fleetlens.plans import blocking, locks, reports, workload
 from fleetlens.sources.tables import Tables
 
 
@@ -108,3 +108,52 @@ def hot_objects_by_locks(spark: SparkSession, folder: str) -> DataFrame:
 
 def lock_mode_counts(spark: SparkSession, folder: str) -> DataFrame:
     return locks.lock_mode_counts(Tables(spark, folder).lock_requests)
+
+
+def query_stats_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.query_stats_deltas(Tables(spark, folder).query_stats)
+
+
+def wait_stats_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.wait_stats_deltas(Tables(spark, folder).wait_stats)
+
+
+def index_usage_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.index_usage_deltas(Tables(spark, folder).index_stats)
+
+
+def server_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.server_restarts(Tables(spark, folder).wait_stats)
+
+
+def recompile_events(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.recompile_events(Tables(spark, folder).query_stats)
+
+
+def plan_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.plan_changes(Tables(spark, folder).query_stats)
+
+
+def fleet_wait_time_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.fleet_wait_time_by_type(Tables(spark, folder).wait_stats)
+
+
+def top_cpu_statements_span(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return workload.top_cpu_statements_span(t.query_stats, t.sql_text)
+
+
+def cpu_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.cpu_regressions(Tables(spark, folder).query_stats)
+
+
+def hourly_cpu_by_server(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.hourly_cpu_by_server(Tables(spark, folder).query_stats)
+
+
+def isolation_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.isolation_level_counts(Tables(spark, folder).requests)
+
+
+def session_peaks_by_login(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.session_peaks_by_login(Tables(spark, folder).sessions)
