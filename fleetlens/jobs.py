@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import blocking, locks, reports, workload
+from fleetlens.plans import blocking, locks, quality, reports, workload
+from fleetlens.session import work_dir
+from fleetlens.sources.sinks import write_by_server_day
 from fleetlens.sources.tables import Tables
 
 
@@ -157,3 +159,49 @@ def isolation_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_peaks_by_login(spark: SparkSession, folder: str) -> DataFrame:
     return workload.session_peaks_by_login(Tables(spark, folder).sessions)
+
+
+def snapshot_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    names = ["requests", "sessions", "connections", "query_stats", "wait_stats", "index_stats",
+             "missing_index_stats", "missing_index_details"]
+    return quality.snapshot_key_violations({n: getattr(t, n) for n in names})
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_references(Tables(spark, folder))
+
+
+def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.snapshot_gaps({n: getattr(t, n) for n in ("requests", "query_stats", "index_stats")})
+
+
+def dedupe_object_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_object_catalog(Tables(spark, folder).db_objects)
+
+
+def latest_requests_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.latest_requests_snapshot(Tables(spark, folder).requests)
+
+
+def request_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the request fact table, write it partitioned by server and capture day, and read it back."""
+    t = Tables(spark, folder)
+    facts = quality.request_facts(t.requests, t.sessions, t.connections)
+    out = work_dir(spark, "request_facts")
+    write_by_server_day(facts, out)
+    return spark.read.parquet(out).select(*facts.columns)
+
+
+def index_changes_between_days(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.index_changes_between_days(Tables(spark, folder).index_stats)
+
+
+def schema_drift_between_servers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.schema_drift_between_servers(Tables(spark, folder).db_objects)
+
+
+def index_names_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.index_names_per_table(t.index_stats, t.db_objects)
