@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import blocking, locks, quality, reports, workload
+from fleetlens.operators import compare
+from fleetlens.operators.delimited import join_to_string, split_to_rows
+from fleetlens.plans import blocking, locks, quality, reports, statements, workload
 from fleetlens.session import work_dir
+from fleetlens.sources.delimited import preview
 from fleetlens.sources.sinks import write_by_server_day
 from fleetlens.sources.tables import Tables
 
@@ -205,3 +208,55 @@ def schema_drift_between_servers(spark: SparkSession, folder: str) -> DataFrame:
 def index_names_per_table(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.index_names_per_table(t.index_stats, t.db_objects)
+
+
+def statement_text_extract(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return statements.statement_text_extract(t.query_stats, t.sql_text)
+
+
+def statement_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.statement_fingerprints(Tables(spark, folder).sql_text)
+
+
+def plan_operator_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.plan_operator_counts(Tables(spark, folder).query_plans)
+
+
+def plan_subtree_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.plan_subtree_cost(Tables(spark, folder).query_plans)
+
+
+def missing_index_column_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.missing_index_column_rows(Tables(spark, folder).missing_index_details)
+
+
+def missing_index_ddl(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.missing_index_ddl(Tables(spark, folder).missing_index_details)
+
+
+def fleet_missing_index_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return statements.fleet_missing_index_rollup(t.missing_index_stats, t.missing_index_details)
+
+
+def split_delimited_to_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Comma-delimited tokens of every document text, with their positions."""
+    docs = Tables(spark, folder).documents.select("doc_id", "text")
+    return split_to_rows(docs, "text", ",", keep=["doc_id"])
+
+
+def join_rows_to_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's roles joined by ',' in turn order."""
+    conv = Tables(spark, folder).conversations
+    return join_to_string(conv, "role", by=["conv_id"], order_by=["turn"])
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line keys that repeat or hold NULL."""
+    return compare.key_violations(Tables(spark, folder).lineitem, ["l_orderkey", "l_linenumber"])
+
+
+def preview_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 1000 orders by order key."""
+    return preview(Tables(spark, folder).orders, 1000, ["o_orderkey"])
