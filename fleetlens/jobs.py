@@ -14,7 +14,8 @@ from fleetlens.plans import blocking, locks, quality, reports, statements, workl
 from fleetlens.session import work_dir
 from fleetlens.sources.delimited import preview
 from fleetlens.sources.sinks import write_by_server_day
-from fleetlens.sources.tables import Tables
+from fleetlens.sources.tables import Tables, table_path
+from fleetlens.streaming import jobs as streams
 
 
 def top_cpu_queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,3 +261,33 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def preview_table(spark: SparkSession, folder: str) -> DataFrame:
     """The first 1000 orders by order key."""
     return preview(Tables(spark, folder).orders, 1000, ["o_orderkey"])
+
+
+def _stream_source(folder: str, table: str) -> str:
+    # A glob, so a single delivered file is a valid streaming source as well as a folder of files.
+    return table_path(folder, table) + "*"
+
+
+def stream_ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all delivered request snapshots once through the stream and return the clean sink."""
+    root = work_dir(spark, "stream_ingest_requests")
+    streams.run_to_end(streams.start_request_ingest(spark, _stream_source(folder, "requests"), root))
+    return streams.ingested_requests(spark, root)
+
+
+def stream_blocking_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_dir(spark, "stream_blocking_alerts")
+    streams.run_to_end(streams.start_blocking_alerts(spark, _stream_source(folder, "requests"), root))
+    return streams.blocking_alerts(spark, root)
+
+
+def stream_wait_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_dir(spark, "stream_wait_deltas")
+    streams.run_to_end(streams.start_wait_deltas(spark, _stream_source(folder, "wait_stats"), root))
+    return streams.wait_deltas(spark, root)
+
+
+def stream_lock_waits_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_dir(spark, "stream_lock_waits_hourly")
+    streams.run_to_end(streams.start_lock_waits_hourly(spark, _stream_source(folder, "lock_requests"), root))
+    return streams.lock_waits_hourly(spark, root)
