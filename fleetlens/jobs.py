@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import compare
 from fleetlens.operators.delimited import join_to_string, split_to_rows
-from fleetlens.plans import blocking, locks, quality, reports, statements, workload
+from fleetlens.plans import blocking, fleet, locks, quality, reports, statements, workload
 from fleetlens.session import work_dir
 from fleetlens.sources.delimited import preview
 from fleetlens.sources.sinks import write_by_server_day
@@ -291,3 +291,28 @@ def stream_lock_waits_hourly(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "stream_lock_waits_hourly")
     streams.run_to_end(streams.start_lock_waits_hourly(spark, _stream_source(folder, "lock_requests"), root))
     return streams.lock_waits_hourly(spark, root)
+
+
+def approx_distinct_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.approx_distinct_connections(Tables(spark, folder).connections)
+
+
+def approx_wait_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.approx_wait_time_quantiles(Tables(spark, folder).requests)
+
+
+def approx_top_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.approx_top_statements(Tables(spark, folder).requests)
+
+
+def sample_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.sample_requests(Tables(spark, folder).requests)
+
+
+def server_wait_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.server_wait_similarity(Tables(spark, folder).wait_stats)
+
+
+def server_workload_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fleet.server_workload_clusters(t.wait_stats, t.query_stats)
