@@ -7,13 +7,15 @@ table per name (``<folder>/<table>.parquet``), and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import compare
 from fleetlens.operators.delimited import join_to_string, split_to_rows
-from fleetlens.plans import blocking, fleet, locks, quality, reports, statements, workload
+from fleetlens.plans import blocking, fleet, locks, maintain, quality, reports, scheduled, statements, workload
 from fleetlens.session import work_dir
 from fleetlens.sources.delimited import preview
-from fleetlens.sources.sinks import write_by_server_day
+from fleetlens.sources.ingest import ingest_telemetry
+from fleetlens.sources.sinks import read_written, with_capture_date, write_by_server_day
 from fleetlens.sources.tables import Tables, table_path
 from fleetlens.streaming import jobs as streams
 
@@ -195,7 +197,7 @@ def request_facts(spark: SparkSession, folder: str) -> DataFrame:
     facts = quality.request_facts(t.requests, t.sessions, t.connections)
     out = work_dir(spark, "request_facts")
     write_by_server_day(facts, out)
-    return spark.read.parquet(out).select(*facts.columns)
+    return read_written(spark, out, with_capture_date(facts).schema).select(*facts.columns)
 
 
 def index_changes_between_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,3 +318,44 @@ def server_wait_similarity(spark: SparkSession, folder: str) -> DataFrame:
 def server_workload_clusters(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return fleet.server_workload_clusters(t.wait_stats, t.query_stats)
+
+
+def ingest_telemetry_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the delivered telemetry tables of ``folder`` into clean, partitioned tables."""
+    return ingest_telemetry(spark, folder, work_dir(spark, "ingest"))
+
+
+def _replay_batches(df: DataFrame) -> list[DataFrame]:
+    """The table as three deliveries: the later half, then the earlier half (late), then the later half again."""
+    bounds = df.agg(F.min("captured_at").alias("lo"), F.max("captured_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return [df]
+    middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    later = df.where(F.col("captured_at") >= F.lit(middle).cast("timestamp_ntz"))
+    earlier = df.where(~(F.col("captured_at") >= F.lit(middle).cast("timestamp_ntz")) | F.col("captured_at").isNull())
+    return [later, earlier, later]
+
+
+def upsert_query_stats_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all statement captures into a latest-capture table, with a late and a repeated batch."""
+    target = work_dir(spark, "query_stats_latest")
+    for batch in _replay_batches(Tables(spark, folder).query_stats):
+        maintain.merge_query_stats_latest(spark, batch, target)
+    cols = ["server_id", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset",
+            "captured_at", "creation_time", "last_execution_time", "execution_count", "total_worker_time",
+            "last_worker_time", "min_worker_time", "max_worker_time", "total_physical_reads", "total_logical_reads",
+            "max_physical_reads", "max_logical_reads", "total_elapsed_time", "max_elapsed_time"]
+    return maintain.query_stats_latest(spark, target).select(*cols)
+
+
+def upsert_sql_text_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all text captures into the text lookup, with a late and a repeated batch."""
+    target = work_dir(spark, "sql_text_lookup")
+    for batch in _replay_batches(Tables(spark, folder).sql_text):
+        maintain.merge_sql_text_lookup(spark, batch, target)
+    return maintain.sql_text_lookup(spark, target)
+
+
+def scheduled_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every per-snapshot report over all captures of ``folder`` and write each to its own folder."""
+    return scheduled.run_reports(spark, folder, work_dir(spark, "reports"))

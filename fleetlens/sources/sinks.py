@@ -29,3 +29,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
 def write_by_server_day(df: DataFrame, path: str, time_col: str = "captured_at", mode: str = "overwrite") -> None:
     """Write a snapshot table partitioned by ``server_id`` and capture date."""
     write_partitioned(with_capture_date(df, time_col), path, ["server_id", CAPTURE_DATE], mode)
+
+
+def read_written(spark, path: str, schema) -> DataFrame:
+    """Read a table written by these helpers with its known schema; empty if nothing was ever written."""
+    from fleetlens.session import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

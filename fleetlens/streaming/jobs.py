@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.plans.workload import wait_stats_deltas
 from fleetlens.session import join_path
-from fleetlens.sources.sinks import CAPTURE_DATE, with_capture_date
+from fleetlens.sources.sinks import CAPTURE_DATE, read_written, with_capture_date
 from fleetlens.sources.tables import ALIKE, SCHEMAS, SNAPSHOT
 from fleetlens.streaming.state import append_new, overwrite_partitions, read_state, read_stream
 
@@ -150,20 +151,28 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def ingested_requests(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(join_path(root, "requests")).select(*SCHEMAS["requests"].fieldNames())
+    schema = T.StructType(SCHEMAS["requests"].fields + [T.StructField(CAPTURE_DATE, T.DateType())])
+    return read_written(spark, join_path(root, "requests"), schema).select(*SCHEMAS["requests"].fieldNames())
+
+
+ALERT_SCHEMA = ("server_id bigint, captured_at timestamp_ntz, capture_date date, blocked_sessions bigint, "
+                "max_wait_time bigint, head_count bigint")
+DELTA_SCHEMA = ("server_id bigint, wait_type string, interval_start timestamp_ntz, interval_end timestamp_ntz, "
+                "tasks bigint, wait_ms bigint, signal_ms bigint, interval_end_date date")
+HOURLY_SCHEMA = ("server_id bigint, window_date date, window_start timestamp_ntz, locks bigint, waiting bigint, "
+                 "waiting_sessions bigint, snapshots bigint")
 
 
 def blocking_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(join_path(root, "alerts")).select(*S, "blocked_sessions", "max_wait_time",
-                                                               "head_count")
+    return read_written(spark, join_path(root, "alerts"), ALERT_SCHEMA).select(
+        *S, "blocked_sessions", "max_wait_time", "head_count")
 
 
 def wait_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(join_path(root, "deltas")).select(
+    return read_written(spark, join_path(root, "deltas"), DELTA_SCHEMA).select(
         "server_id", "wait_type", "interval_start", "interval_end", "tasks", "wait_ms", "signal_ms")
 
 
 def lock_waits_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(join_path(root, "hourly")).select(
+    return read_written(spark, join_path(root, "hourly"), HOURLY_SCHEMA).select(
         "server_id", "window_start", "locks", "waiting", "waiting_sessions", "snapshots")
-
