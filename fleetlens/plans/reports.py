@@ -160,7 +160,7 @@ def blocked_requests(requests: DataFrame, sql_text: DataFrame) -> DataFrame:
 
 def wait_time_by_type(wait_stats: DataFrame) -> DataFrame:
     """Per snapshot, whole seconds waited per non-idle wait type, ranked by raw milliseconds."""
-    ws = once(wait_stats.where(not_idle_wait("wait_type")), [*S, "wait_type", "wait_time_ms"])
+    ws = once(wait_stats.where(not_idle_wait("wait_type")))
     agg = ws.groupBy(*S, "wait_type").agg(F.sum(int_div("wait_time_ms", F.lit(1000))).alias("wait_times"),
                                           F.sum("wait_time_ms").alias("__raw"))
     ranked = top_k(agg, S, [F.col("__raw").desc(), F.col("wait_type").asc()], k=1 << 30, rank_col="rank")
