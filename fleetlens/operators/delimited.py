@@ -43,10 +43,13 @@ def join_to_string(df: DataFrame, col: str, by: Sequence[str] = (), order_by: Se
                    delimiter: str = ",", skip_nulls: bool = False, out_col: str = "joined") -> DataFrame:
     """One delimited string per group (or for the whole table when ``by`` is empty).
 
-    Values are ordered by ``order_by`` and then by the value itself. A NULL
-    value makes the result NULL unless ``skip_nulls``; no rows give ''.
+    Values are ordered by ``order_by`` and then by the value itself, NULL sort
+    keys last. A NULL value makes the result NULL unless ``skip_nulls``; no
+    rows give ''.
     """
-    keys = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order_by)]
+    keys = []
+    for i, c in enumerate([*order_by, col]):
+        keys += [F.col(c).isNull().alias(f"__n{i}"), F.col(c).alias(f"__o{i}")]
     item = F.struct(*keys, F.col(col).alias("__v"))
     agg = df.groupBy(*by).agg(F.array_sort(F.collect_list(item)).alias("__items"),
                               F.count(F.lit(1)).alias("__rows"), F.count(col).alias("__vals"))
