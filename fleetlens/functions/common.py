@@ -77,6 +77,18 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return out if rank_col else out.drop(rn)
 
 
+def top_k_distinct(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` distinct rows of each group, for inputs that may hold repeated deliveries.
+
+    The order must end with the group's identifying columns, so copies of a row
+    tie and distinct rows never do. ``dense_rank`` then gives copies one rank;
+    Spark applies the ``<= k`` limit inside each task before the shuffle, and
+    only the surviving rows are de-duplicated, instead of every input row.
+    """
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+    return df.withColumn("__dr", F.dense_rank().over(w)).where(F.col("__dr") <= k).drop("__dr").dropDuplicates()
+
+
 def latest_text(lookup: DataFrame, key: str, value: str, scope: Sequence[str] = ("server_id",),
                 wanted: DataFrame | None = None, out_key: str | None = None,
                 out_value: str | None = None) -> DataFrame:

@@ -43,13 +43,20 @@ def matrix_conformability(a: DataFrame, b: DataFrame, inner_dim: int | None = No
 
 
 def validate_matrices(a: DataFrame, b: DataFrame, inner_dim: int | None = None) -> None:
-    """Raise ValueError unless the matrices conform and have unique, non-NULL coordinates."""
-    row = matrix_conformability(a, b, inner_dim).first()
-    if not row["conformable"]:
-        raise ValueError(f"matrices do not conform: A has {row['a_cols']} columns, B has {row['b_rows']} rows")
-    for name, m in (("A", a), ("B", b)):
-        if key_violations(m, ["row_id", "col_id"]).limit(1).count():
-            raise ValueError(f"matrix {name} has repeated or NULL coordinates")
+    """Raise ValueError unless the matrices conform and have unique, non-NULL coordinates.
+
+    All three checks run as one job that returns a single row to the driver.
+    """
+    def bad_keys(m: DataFrame, name: str) -> DataFrame:
+        return key_violations(m, ["row_id", "col_id"]).agg((F.count(F.lit(1)) > 0).alias(name))
+
+    checks = (matrix_conformability(a, b, inner_dim)
+              .crossJoin(bad_keys(a, "a_bad")).crossJoin(bad_keys(b, "b_bad")).first())
+    if not checks["conformable"]:
+        raise ValueError(f"matrices do not conform: A has {checks['a_cols']} columns, B has {checks['b_rows']} rows")
+    for name in ("a", "b"):
+        if checks[f"{name}_bad"]:
+            raise ValueError(f"matrix {name.upper()} has repeated or NULL coordinates")
 
 
 def sparse_matmul(a: DataFrame, b: DataFrame, inner_dim: int | None = None, validate: bool = True) -> DataFrame:

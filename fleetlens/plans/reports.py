@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import (handle_keys, int_div, isolation_label, latest_text, not_idle_wait, once,
-                                        top_k)
+                                        top_k, top_k_distinct)
 from fleetlens.sources.tables import SNAPSHOT
 
 S = SNAPSHOT
@@ -30,15 +30,14 @@ def _objects(db_objects: DataFrame, user_tables_only: bool = False) -> DataFrame
 
 def top_cpu_queries(query_stats: DataFrame, sql_text: DataFrame, query_plans: DataFrame, k: int = 10) -> DataFrame:
     """Per snapshot, the ``k`` cached statements with the most total CPU, with text and plan."""
-    qs = once(query_stats)
     texts = handle_keys(sql_text, "handle", out_key="sql_handle")
     plans = handle_keys(query_plans, "plan_handle")
-    cand = (qs.join(texts, ["server_id", "sql_handle"], "left_semi")
+    cand = (query_stats.join(texts, ["server_id", "sql_handle"], "left_semi")
             .join(plans, ["server_id", "plan_handle"], "left_semi"))
-    order = [F.col("total_worker_time").desc(), "sql_handle", "plan_handle", "statement_start_offset",
-             "statement_end_offset"]
-    order = [F.col(c).asc() if isinstance(c, str) else c for c in order]
-    top = top_k(cand, S, order, k)
+    order = [F.col("total_worker_time").desc(), F.col("sql_handle").asc(), F.col("plan_handle").asc(),
+             F.col("statement_start_offset").asc(), F.col("statement_end_offset").asc()]
+    # Checkpointed: the few top rows feed three joins, and the text and plan lookups are restricted to them.
+    top = top_k_distinct(cand, S, order, k).checkpoint()
     text = latest_text(sql_text, "handle", "text", wanted=top.select("server_id", F.col("sql_handle").alias("handle")),
                        out_key="sql_handle", out_value="sql_statement")
     plan = latest_text(query_plans, "plan_handle", "query_plan", wanted=top, out_value="plan")
@@ -74,8 +73,8 @@ def missing_index_ranking(missing_index_stats: DataFrame, missing_index_details:
     The ``candidates`` most severe groups are chosen before the joins and the
     ``k`` best after them, so a candidate without details is not replaced.
     """
-    stats = once(missing_index_stats, [*S, "group_handle", severity().alias("severity")])
-    cand = top_k(stats, S, [F.col("severity").desc(), F.col("group_handle").asc()], candidates)
+    stats = missing_index_stats.select(*S, "group_handle", severity().alias("severity"))
+    cand = top_k_distinct(stats, S, [F.col("severity").desc(), F.col("group_handle").asc()], candidates)
     details = once(missing_index_details, [*S, F.col("index_group_handle").alias("group_handle"), "index_handle",
                                            "object_id", "equality_columns", "inequality_columns",
                                            "included_columns"])
@@ -194,9 +193,10 @@ def current_requests(requests: DataFrame, sql_text: DataFrame) -> DataFrame:
 
 def lock_holders(lock_requests: DataFrame, sessions: DataFrame, db_objects: DataFrame) -> DataFrame:
     """Per snapshot, distinct named objects with locks and the sessions and logins holding or requesting them."""
+    # The result is distinct, so repeated lock, session or object rows need no separate de-duplication.
     locks = lock_requests.select(*S, "req_spid", "rsc_objid").distinct()
-    sess = _sessions(sessions, "login_name").withColumnRenamed("session_id", "req_spid")
-    objs = _objects(db_objects).withColumnRenamed("object_id", "rsc_objid")
+    sess = sessions.select(*S, F.col("session_id").alias("req_spid"), "login_name")
+    objs = db_objects.select("server_id", F.col("object_id").alias("rsc_objid"), "name")
     return (locks.join(sess, [*S, "req_spid"]).join(objs, ["server_id", "rsc_objid"])
             .select(*S, F.col("name").alias("object_name"), "req_spid", F.col("login_name").alias("loginame"))
             .distinct())
