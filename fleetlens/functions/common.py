@@ -47,9 +47,9 @@ def isolation_label(code: str | Column) -> Column:
     return expr.otherwise(F.lit(UNKNOWN_ISOLATION))
 
 
-def not_idle_wait(wait_type: str | Column) -> Column:
-    """True for a non-NULL wait type that is not an idle type (NULL is treated as excluded)."""
-    return col(wait_type).isNotNull() & ~col(wait_type).isin(*IDLE_WAITS)
+def not_idle_wait(wait_type: str | Column, exclude: Sequence[str] = IDLE_WAITS) -> Column:
+    """True for a non-NULL wait type that is not in ``exclude`` (the idle types by default)."""
+    return col(wait_type).isNotNull() & ~col(wait_type).isin(*exclude)
 
 
 def once(df: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def handle_keys(lookup: DataFrame, key: str, scope: Sequence[str] = ("server_id"
 def ntz_slot(ts: str | Column, minutes: int) -> Column:
     """Start of the fixed-length slot (aligned to midnight) holding a timestamp without zone."""
     c = col(ts)
-    if minutes % 1440 == 0 and minutes == 1440:
+    if minutes == 1440:
         return F.date_trunc("day", c).cast("timestamp_ntz")
     if minutes == 60:
         return F.date_trunc("hour", c).cast("timestamp_ntz")

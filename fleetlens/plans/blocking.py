@@ -19,19 +19,21 @@ def blocker_links(requests: DataFrame) -> DataFrame:
             .groupBy(*S, "session_id").agg(F.min("blocking_session_id").alias("blocker")))
 
 
-def _walk(requests: DataFrame) -> DataFrame:
+def walk_blockers(requests: DataFrame) -> DataFrame:
+    """Every blocked session's resolved chain (see ``walk_links``); shared by the three reports below."""
     return walk_links(blocker_links(requests), S)
 
 
-def blocking_chains(requests: DataFrame) -> DataFrame:
+def blocking_chains(requests: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Per snapshot, each blocked session's blocker, head blocker, chain depth and loop flag."""
-    return _walk(requests).select(*S, "session_id", "blocker", F.col("head").alias("head_blocker"), "depth",
-                                  "in_cycle")
+    walked = walk_blockers(requests) if walked is None else walked
+    return walked.select(*S, "session_id", "blocker", F.col("head").alias("head_blocker"), "depth", "in_cycle")
 
 
-def head_blockers(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+def head_blockers(requests: DataFrame, sessions: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Per snapshot, the sessions heading blocking chains with direct and total blocked counts."""
-    chains = _walk(requests).where(~F.col("in_cycle"))
+    walked = walk_blockers(requests) if walked is None else walked
+    chains = walked.where(~F.col("in_cycle"))
     heads = (chains.groupBy(*S, F.col("head").alias("head_blocker"))
              .agg(F.count_if(F.col("blocker") == F.col("head")).alias("direct_blocked"),
                   F.count(F.lit(1)).alias("total_blocked")))
@@ -43,9 +45,9 @@ def head_blockers(requests: DataFrame, sessions: DataFrame) -> DataFrame:
                     F.coalesce(F.col("has_request"), F.lit(False)).alias("has_request"), "login_name"))
 
 
-def deadlock_cycles(requests: DataFrame) -> DataFrame:
+def deadlock_cycles(requests: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Per snapshot, each loop of sessions blocking each other: members ascending and size."""
-    walked = _walk(requests).where(F.col("in_cycle"))
+    walked = (walk_blockers(requests) if walked is None else walked).where(F.col("in_cycle"))
     on_loop = walked.select(*S, F.col("on_node").alias("session_id")).distinct()
     members = walked.select(*S, "session_id", "cycle_id").join(on_loop, [*S, "session_id"], "left_semi")
     return (members.groupBy(*S, "cycle_id")

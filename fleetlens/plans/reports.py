@@ -11,10 +11,12 @@ keys before that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import (handle_keys, int_div, isolation_label, latest_text, not_idle_wait, once,
+from fleetlens.functions.common import (IDLE_WAITS, handle_keys, int_div, isolation_label, latest_text, not_idle_wait, once,
                                         top_k, top_k_distinct)
 from fleetlens.sources.tables import SNAPSHOT
 
@@ -157,9 +159,9 @@ def blocked_requests(requests: DataFrame, sql_text: DataFrame) -> DataFrame:
                       "wait_type", int_div("wait_time", F.lit(1000)).alias("wait_time_sec"))
 
 
-def wait_time_by_type(wait_stats: DataFrame) -> DataFrame:
-    """Per snapshot, whole seconds waited per non-idle wait type, ranked by raw milliseconds."""
-    ws = once(wait_stats.where(not_idle_wait("wait_type")))
+def wait_time_by_type(wait_stats: DataFrame, exclude: Sequence[str] = IDLE_WAITS) -> DataFrame:
+    """Per snapshot, whole seconds waited per wait type not in ``exclude``, ranked by raw milliseconds."""
+    ws = once(wait_stats.where(not_idle_wait("wait_type", exclude)))
     agg = ws.groupBy(*S, "wait_type").agg(F.sum(int_div("wait_time_ms", F.lit(1000))).alias("wait_times"),
                                           F.sum("wait_time_ms").alias("__raw"))
     ranked = top_k(agg, S, [F.col("__raw").desc(), F.col("wait_type").asc()], k=1 << 30, rank_col="rank")

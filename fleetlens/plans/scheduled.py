@@ -10,6 +10,7 @@ window replaces exactly that window's partitions.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ class WindowedTables(Tables):
 
 
 def report_plans(t) -> dict[str, DataFrame]:
-    """Every per-snapshot report over the tables ``t``."""
+    """Every per-snapshot report over the tables ``t`` (the blocker walk runs once for three reports)."""
+    walked = blocking.walk_blockers(t.requests)
     return {
         "top_cpu_queries": reports.top_cpu_queries(t.query_stats, t.sql_text, t.query_plans),
         "missing_index_ranking": reports.missing_index_ranking(t.missing_index_stats, t.missing_index_details,
@@ -55,19 +57,27 @@ def report_plans(t) -> dict[str, DataFrame]:
         "lock_holders": reports.lock_holders(t.lock_requests, t.sessions, t.db_objects),
         "long_running_requests": reports.long_running_requests(t.requests, t.sessions, t.sql_text),
         "lock_wait_pairs": reports.lock_wait_pairs(t.lock_requests),
-        "blocking_chains": blocking.blocking_chains(t.requests),
-        "head_blockers": blocking.head_blockers(t.requests, t.sessions),
-        "deadlock_cycles": blocking.deadlock_cycles(t.requests),
+        "blocking_chains": blocking.blocking_chains(t.requests, walked),
+        "head_blockers": blocking.head_blockers(t.requests, t.sessions, walked),
+        "deadlock_cycles": blocking.deadlock_cycles(t.requests, walked),
     }
 
 
 def run_reports(spark: SparkSession, folder: str, out_root: str, start: dt.datetime | None = None,
-                end: dt.datetime | None = None) -> DataFrame:
-    """Write every per-snapshot report for the window to ``out_root/<report>``; return rows written per report."""
-    summary = []
-    for name, plan in report_plans(WindowedTables(spark, folder, start, end)).items():
+                end: dt.datetime | None = None, parallel_jobs: int = 4) -> DataFrame:
+    """Write every per-snapshot report for the window to ``out_root/<report>``; return rows written per report.
+
+    The reports are independent, so up to ``parallel_jobs`` of them are
+    submitted at once; Spark's scheduler runs their tasks side by side.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, plan = item
         path = join_path(out_root, name)
         write_by_server_day(plan, path)
         written = spark.read.schema(with_capture_date(plan).schema).parquet(path)
-        summary.append((name, path, written.count()))
+        return name, path, written.count()
+
+    plans = report_plans(WindowedTables(spark, folder, start, end))
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        summary = list(pool.map(write, plans.items()))
     return spark.createDataFrame(summary, "report string, path string, rows_written bigint")

@@ -3,10 +3,12 @@ restarts, recompilations, plan changes and CPU rollups."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import int_div, isolation_label, latest_text, not_idle_wait, once
+from fleetlens.functions.common import IDLE_WAITS, int_div, isolation_label, latest_text, not_idle_wait, once
 from fleetlens.operators.counters import counter_deltas
 
 STATEMENT = ["server_id", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset"]
@@ -87,9 +89,9 @@ def plan_changes(query_stats: DataFrame) -> DataFrame:
             .where(F.col("n_plans") >= 2))
 
 
-def fleet_wait_time_by_type(wait_stats: DataFrame) -> DataFrame:
-    """Non-idle wait time per type across the fleet and period, from deltas, with each type's share."""
-    deltas = wait_stats_deltas(wait_stats.where(not_idle_wait("wait_type")))
+def fleet_wait_time_by_type(wait_stats: DataFrame, exclude: Sequence[str] = IDLE_WAITS) -> DataFrame:
+    """Wait time per type (``exclude``: idle types) across the fleet and period, from deltas, with shares."""
+    deltas = wait_stats_deltas(wait_stats.where(not_idle_wait("wait_type", exclude)))
     per = deltas.groupBy("wait_type").agg(F.sum("wait_ms").alias("wait_ms"),
                                           F.count_distinct("server_id").alias("servers"))
     total = per.agg(F.sum("wait_ms").alias("__total"))
