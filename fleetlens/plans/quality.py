@@ -31,15 +31,20 @@ def snapshot_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Identifying keys seen in two or more rows: repeated deliveries (one version) or conflicts.
 
     ``tables`` maps a table name to its rows; keys are the table's identifying
-    columns. Rows are first counted per distinct full row (partial aggregation
-    folds repeated deliveries inside each task), then per key.
+    columns. Keys are first counted on the key columns alone (a narrow,
+    partially aggregated shuffle); whole rows are compared only for the few
+    keys that repeat.
     """
     parts = []
     for name, df in tables.items():
         keys = ALIKE[name]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
-        per_key = (versions.groupBy(*keys).agg(F.sum("__c").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-                   .where(F.col("n_rows") >= 2))
+        repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+                    .where(F.col("n_rows") >= 2))
+        cond = [df[k].eqNullSafe(repeated[k]) for k in keys]
+        rows = df.join(repeated.select(*keys), cond, "left_semi")
+        versions = (rows.dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_versions")))
+        vcond = [repeated[k].eqNullSafe(versions[k]) for k in keys]
+        per_key = repeated.join(versions, vcond).select(*[repeated[k] for k in keys], "n_rows", "n_versions")
         parts.append(per_key.select(F.lit(name).alias("table_name"), _key_text(df, keys).alias("key_text"),
                                     "n_rows", "n_versions"))
     out = parts[0]

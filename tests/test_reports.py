@@ -150,6 +150,7 @@ def test_query_stats_deltas_restart_on_recompile(spark):
 
 
 def test_fingerprint_and_utf16_slice(spark):
+    # Made-up statement text with literals, numbers and irregular spacing.
     df = spark.createDataFrame([("SELECT  N'it''s'  ,x1, 42,\t3.5 FROM T WHERE a='open",)], "t string")
     assert df.select(fingerprint(F.col("t"))).first()[0] == "select ? ,x1, ?, ? from t where a=?"
     # A batch with a character outside the Basic Multilingual Plane, which counts as two UTF-16 code units.
@@ -161,6 +162,7 @@ def test_fingerprint_and_utf16_slice(spark):
 
 
 def test_plan_facts():
+    # A made-up plan document, and a truncated one that is not well formed.
     plan = ('<ShowPlanXML xmlns="urn:x"><QueryPlan CachedPlanSize="24"><StmtSimple StatementSubTreeCost="1.5">'
             '<RelOp PhysicalOp="Index Seek"/><RelOp PhysicalOp="Sort &amp; Top"/><RelOp PhysicalOp="Index Seek"/>'
             '</StmtSimple><StmtSimple/></QueryPlan></ShowPlanXML>')
