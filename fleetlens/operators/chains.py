@@ -8,9 +8,9 @@ a node without a link lie on, or lead into, a loop; after more rounds than
 links in their group their target lies on the loop and their running minimum
 identifies it.
 
-State is checkpointed to the session's reliable checkpoint folder every
-round, so the self-join's lineage does not double with each round and a lost
-executor only repeats the current round.
+Each round's state is written as a Parquet table below the session's shared
+checkpoint folder and read back, so the self-join's lineage does not double
+with each round and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint_root
+from fleetlens.session import join_path, work_dir
 
 
 def walk_links(links: DataFrame, group: Sequence[str], node: str = "session_id", target: str = "blocker",
@@ -36,15 +36,21 @@ def walk_links(links: DataFrame, group: Sequence[str], node: str = "session_id",
     """
     group = list(group)
     spark = links.sparkSession
-    checkpoint_root(spark)
+    folder = work_dir(spark, "chain-walk")
+
+    def persist(df: DataFrame, step: int) -> DataFrame:
+        path = join_path(folder, f"round-{step:03d}")
+        df.write.mode("error").parquet(path)
+        return spark.read.parquet(path)
+
     n_links = links.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     state = (links.join(n_links, group)
              .select(*group, F.col(node).alias("node"), F.col(target).alias("target"),
                      F.col(target).alias("cur"), F.lit(1).cast("long").alias("dist"),
                      F.col(node).alias("low"), F.lit(False).alias("done"),
                      F.lit(None).cast(links.schema[node].dataType).alias("head"), "__n"))
-    state = state.checkpoint()
-    for _ in range(max_rounds):
+    state = persist(state, 0)
+    for step in range(1, max_rounds + 1):
         if state.where(~F.col("done") & (F.col("dist") <= F.col("__n"))).limit(1).count() == 0:
             break
         look = state.select(*group, F.col("node").alias("cur"), F.col("cur").alias("c_cur"),
@@ -63,7 +69,8 @@ def walk_links(links: DataFrame, group: Sequence[str], node: str = "session_id",
             F.when(jumps, F.least(F.col("low"), F.col("c_low"))).otherwise(F.col("low")).alias("low"),
             (done | ends_here | ends_next).alias("done"),
             F.when(ends_here, F.col("cur")).when(ends_next, F.col("c_head")).otherwise(F.col("head")).alias("head"),
-            "__n").checkpoint()
+            "__n")
+        state = persist(state, step)
     loop_low = state.where(~F.col("done")).select(*group, F.col("node").alias("cur"), F.col("low").alias("cycle_id"))
     return (state.join(loop_low, [*group, "cur"], "left")
             .select(*group, F.col("node").alias(node), F.col("target").alias(target),
