@@ -359,3 +359,13 @@ def upsert_sql_text_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every per-snapshot report over all captures of ``folder`` and write each to its own folder."""
     return scheduled.run_reports(spark, folder, work_dir(spark, "reports"))
+
+
+def statement_cpu_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return statements.statement_cpu_by_fingerprint(t.query_stats, t.sql_text)
+
+
+def head_blocker_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return blocking.head_blocker_episodes(t.requests, t.sessions)

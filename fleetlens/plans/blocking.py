@@ -3,7 +3,7 @@ and period rollups of who blocked whom."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import once
@@ -75,3 +75,27 @@ def blocked_wait_by_type(requests: DataFrame) -> DataFrame:
     return (waiters.groupBy("server_id", "wait_type")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("wait_time").alias("wait_ms"),
                  F.max("wait_time").alias("max_wait_ms")))
+
+
+def head_blocker_episodes(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Episodes in which one session kept heading blocking chains over consecutive captures.
+
+    Session ids are reused, so a session is identified by its id and login
+    time. Captures of a server are numbered in time order (one small window
+    per server over its distinct capture times); a session's head rows with
+    consecutive numbers form one episode (gaps and islands).
+    """
+    heads = head_blockers(requests, sessions)
+    login = once(sessions, [*S, F.col("session_id").alias("head_blocker"), "login_time"])
+    captures = requests.select(*S).distinct().withColumn(
+        "__idx", F.row_number().over(Window.partitionBy("server_id").orderBy("captured_at")))
+    rows = heads.join(login, [*S, "head_blocker"], "left").join(captures, S)
+    who = ["server_id", "head_blocker", "login_time"]
+    island = F.col("__idx") - F.row_number().over(Window.partitionBy(*who).orderBy("__idx"))
+    return (rows.withColumn("__island", island)
+            .groupBy(*who, "__island")
+            .agg(F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("snapshots"), F.max("total_blocked").alias("max_total_blocked"),
+                 F.max("login_name").alias("login_name"))
+            .select("server_id", "head_blocker", "login_name", "login_time", "first_seen", "last_seen", "snapshots",
+                    "max_total_blocked"))

@@ -103,3 +103,26 @@ def fleet_missing_index_rollup(missing_index_stats: DataFrame, missing_index_det
             .groupBy(*SUGGESTION)
             .agg(F.count_distinct("server_id").alias("servers"), F.sum("severity").alias("total_severity"),
                  F.max("severity").alias("max_severity")))
+
+
+def statement_cpu_by_fingerprint(query_stats: DataFrame, sql_text: DataFrame) -> DataFrame:
+    """CPU and executions over the period per normalised statement shape, across handles and servers.
+
+    Ad hoc workloads spread one query shape over many handles; cutting each
+    statement out of its batch, normalising it and summing its counter deltas
+    shows the shapes that cost the most. Statements without captured text are
+    left out.
+    """
+    from fleetlens.plans.workload import query_stats_deltas
+
+    keys = ["server_id", "sql_handle", *OFFSETS]
+    cpu = (query_stats_deltas(query_stats).groupBy(*keys)
+           .agg(F.sum("worker_time").alias("worker_time"), F.sum("executions").alias("executions")))
+    shapes = (statement_text_extract(query_stats, sql_text).where(F.col("statement_text").isNotNull())
+              .select(*keys, fingerprint(F.col("statement_text")).alias("normalized")))
+    return (cpu.join(shapes, keys)
+            .groupBy("normalized")
+            .agg(F.count(F.lit(1)).alias("statements"), F.count_distinct("server_id").alias("servers"),
+                 F.sum("worker_time").alias("worker_time"), F.sum("executions").alias("executions"))
+            .withColumn("cpu_per_execution",
+                        F.when(F.col("executions") > 0, F.col("worker_time") / F.col("executions"))))

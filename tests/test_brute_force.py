@@ -162,3 +162,34 @@ def test_workload_clusters_cover_every_server(spark):
     out = jobs.server_workload_clusters(spark, folder).collect()
     servers = pd.read_parquet(f"{folder}/wait_stats.parquet").server_id.unique()
     assert sorted(r.server_id for r in out) == sorted(servers)
+
+
+def test_statement_cpu_by_fingerprint(spark, folder):
+    from pathlib import Path
+
+    from tests.helpers import duck_views
+
+    con = duck_views(folder)
+    sql = (Path(__file__).resolve().parents[1] / "fleetlens" / "plans" / "query_stats_deltas.sql").read_text()
+    deltas = con.sql(sql).df()
+    per = deltas.groupby(["server_id", "sql_handle", "statement_start_offset", "statement_end_offset"])[
+        ["worker_time", "executions"]].sum()
+    st = pd.read_parquet(f"{folder}/sql_text.parquet")
+    texts = latest_texts(st, "handle", "text")
+    expected = {}
+    for (server, handle, start, end), row in per.iterrows():
+        text = texts.get((server, handle))
+        if text is None:
+            continue
+        units = text.encode("utf-16-le")
+        stop = len(units) if end == -1 else (end // 2) * 2
+        shape = normal_form(units[(start // 2) * 2:stop].decode("utf-16-le"))
+        e = expected.setdefault(shape, [0, set(), 0, 0])
+        e[0] += 1
+        e[1].add(server)
+        e[2] += int(row.worker_time)
+        e[3] += int(row.executions)
+    expected = {k: (n, len(s), w, x) for k, (n, s, w, x) in expected.items()}
+    got = {r.normalized: (r.statements, r.servers, r.worker_time, r.executions)
+           for r in jobs.statement_cpu_by_fingerprint(spark, folder).collect()}
+    assert got == expected

@@ -170,3 +170,22 @@ def test_plan_facts():
     assert facts["operators"] == [{"physical_op": "Index Seek", "n": 2}, {"physical_op": "Sort & Top", "n": 1}]
     assert (facts["statements"], facts["total_cost"], facts["relops"], facts["cached_plan_kb"]) == (2, 1.5, 3, 24)
     assert plan_facts("<ShowPlanXML><RelOp") is None
+
+
+def test_head_blocker_episodes_follow_consecutive_captures(spark):
+    times = [T0 + dt.timedelta(minutes=15 * i) for i in range(6)]
+    logins = {1: T0, 2: T0 + dt.timedelta(days=1)}
+    rows, sess = [], []
+    # Session 7 heads a chain in captures 0, 1 and 3 (not 2); in capture 5 the id 7 belongs to a new login.
+    for i, t in enumerate(times):
+        rows.append(req(99, captured_at=t))                 # keeps every capture present
+        if i in (0, 1, 3, 5):
+            rows.append(req(8, 7, captured_at=t))
+            login = logins[2] if i == 5 else logins[1]
+            sess.append(dict(server_id=1, captured_at=t, session_id=7, login_name="app", is_user_process=True,
+                             login_time=login, status="sleeping"))
+    out = sorted((r.first_seen, r.last_seen, r.snapshots, r.login_time) for r in
+                 blocking.head_blocker_episodes(table(spark, "requests", rows), table(spark, "sessions", sess))
+                 .where("head_blocker = 7").collect())
+    assert out == [(times[0], times[1], 2, logins[1]), (times[3], times[3], 1, logins[1]),
+                   (times[5], times[5], 1, logins[2])]
