@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.plans.workload import wait_stats_deltas
 from fleetlens.session import join_path
 from fleetlens.sources.sinks import CAPTURE_DATE, read_written, with_capture_date
 from fleetlens.sources.tables import ALIKE, SCHEMAS, SNAPSHOT
 from fleetlens.streaming.state import append_new, overwrite_partitions, read_state, read_stream
+from fleetlens.streaming.wait_deltas import merge_wait_batch
 
 S = SNAPSHOT
 BY_DAY = ["server_id", CAPTURE_DATE]
@@ -77,27 +77,16 @@ def start_blocking_alerts(spark: SparkSession, source: str, root: str, threshold
 
 
 def start_wait_deltas(spark: SparkSession, source: str, root: str, trigger_once: bool = True,
-                      interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      interval: str = "1 minute", max_files_per_trigger: int | None = None,
+                      lookback_days: int = 2) -> StreamingQuery:
     """Maintain per-interval wait amounts (``root/deltas``) as wait captures arrive in any order.
 
-    State: distinct captures per server (``root/captures``). For each server in
-    a batch the deltas from its earliest new capture day on are recomputed
-    from the captures and those day partitions replaced, so a late capture
-    splits the interval it falls into and a repeated capture changes nothing.
+    Each batch recomputes only the intervals its new captures touch: a late
+    capture splits the interval it falls into, and a repeated capture changes
+    nothing (see ``fleetlens.streaming.wait_deltas``).
     """
-    captures_path, deltas_path = join_path(root, "captures"), join_path(root, "deltas")
-    end_day = "interval_end_date"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        caps = with_capture_date(batch)
-        append_new(spark, caps, captures_path, ALIKE["wait_stats"], BY_DAY)
-        first_new = caps.groupBy("server_id").agg(F.min(CAPTURE_DATE).alias("__from"))
-        history = read_state(spark, captures_path).join(first_new.select("server_id"), "server_id", "left_semi")
-        deltas = (wait_stats_deltas(history.drop(CAPTURE_DATE))
-                  .withColumn(end_day, F.to_date("interval_end"))
-                  .join(F.broadcast(first_new), "server_id")
-                  .where(F.col(end_day) >= F.col("__from")).drop("__from"))
-        overwrite_partitions(deltas, deltas_path, ["server_id", end_day])
+        merge_wait_batch(spark, batch, root, lookback_days)
 
     stream = read_stream(spark, source, "wait_stats", max_files_per_trigger)
     return _start(stream, root, handle, trigger_once, interval, "wait_deltas")

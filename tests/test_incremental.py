@@ -32,15 +32,18 @@ def deliver(table_file: Path, out: Path, pieces: int) -> list[Path]:
 
 
 def test_request_ingest_survives_restart_and_repeats(spark, folder, scratch):
+    staged = Path(scratch) / "staged"
+    files = deliver(folder / "requests.parquet", staged, 6)
     src = Path(scratch) / "deliveries"
-    deliver(folder / "requests.parquet", src, 6)
+    src.mkdir()
     root = f"{scratch}/ingest"
-    first = streams.start_request_ingest(spark, str(src), root, trigger_once=False, interval="1 second",
-                                         max_files_per_trigger=2)
-    first.processAllAvailable()
-    first.stop()
+    # Deliver in two rounds with a restart in between; one file arrives twice.
+    for f in files[:3]:
+        shutil.copy(f, src / f.name)
+    streams.run_to_end(streams.start_request_ingest(spark, str(src), root, max_files_per_trigger=2))
+    for f in [*files[3:], staged / "part-001-again.parquet"]:
+        shutil.copy(f, src / f.name)
     streams.run_to_end(streams.start_request_ingest(spark, str(src), root, max_files_per_trigger=2))
-    streams.run_to_end(streams.start_request_ingest(spark, str(src), root))
     con = duck_views(folder)
     assert spark_rows(streams.ingested_requests(spark, root)) == duck_rows(con, "SELECT DISTINCT * FROM requests")
 
@@ -108,3 +111,24 @@ def test_ingest_counts_and_rerun(spark, folder, scratch):
         assert r.rows_read == con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0]
         assert r.rows_written <= r.rows_read - r.rows_quarantined
     assert first["lock_requests"].rows_written == first["lock_requests"].rows_read - first["lock_requests"].rows_quarantined
+
+
+def test_wait_deltas_with_scattered_rows_restart_and_no_lookback(spark, folder, scratch):
+    import numpy as np
+
+    data = pq.read_table(folder / "wait_stats.parquet")
+    src = Path(scratch) / "scattered"
+    src.mkdir()
+    piece = np.random.default_rng(11).integers(0, 8, data.num_rows)
+    root = f"{scratch}/scattered_out"
+    # First half of the deliveries, then a restart from the checkpoint with the rest, late rows and a repeat.
+    for i in range(4):
+        pq.write_table(data.filter(piece == i), src / f"part-{i:03d}.parquet")
+    streams.run_to_end(streams.start_wait_deltas(spark, str(src), root, max_files_per_trigger=2, lookback_days=0))
+    for i in range(4, 8):
+        pq.write_table(data.filter(piece == i), src / f"part-{i:03d}.parquet")
+    shutil.copy(src / "part-001.parquet", src / "part-001-again.parquet")
+    streams.run_to_end(streams.start_wait_deltas(spark, str(src), root, max_files_per_trigger=2, lookback_days=0))
+    con = duck_views(folder)
+    sql = (Path(__file__).resolve().parents[1] / "fleetlens" / "plans" / "wait_stats_deltas.sql").read_text()
+    assert spark_rows(streams.wait_deltas(spark, root)) == duck_rows(con, sql)
