@@ -11,6 +11,7 @@ leaves the clean tables unchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +41,21 @@ def quarantined_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_telemetry(spark: SparkSession, source: str, target: str,
-                     tables: Sequence[str] = TELEMETRY_TABLES) -> DataFrame:
+                     tables: Sequence[str] = TELEMETRY_TABLES, parallel_jobs: int = 4) -> DataFrame:
     """Load, validate, de-duplicate and write every table; return per-table row counts.
 
     ``source`` holds the delivered files (``<table>.parquet`` per table);
     clean tables go to ``target/clean/<table>`` and rejected rows to
-    ``target/quarantine``.
+    ``target/quarantine``. Each input is read twice (clean write, quarantine
+    write); the three counts are plain row counts of Parquet data, which Spark
+    answers from file footers. Tables are independent, so up to
+    ``parallel_jobs`` of them are processed at once.
     """
-    summary = []
-    for name in tables:
+    quarantine_path = join_path(target, "quarantine")
+    quarantine_schema = "row string, table_name string"
+
+    def ingest(name: str) -> tuple[str, int, int, int]:
         raw = read_table(spark, source, name)
-        counts = raw.agg(F.count(F.lit(1)).alias("read"), F.count_if(~validity(name)).alias("bad")).first()
         clean_path = join_path(target, "clean", name)
         clean = clean_rows(raw, name)
         if "captured_at" in raw.columns:
@@ -59,8 +64,11 @@ def ingest_telemetry(spark: SparkSession, source: str, target: str,
         else:
             write_partitioned(clean, clean_path, ["server_id"])
             schema = raw.schema
-        write_partitioned(quarantined_rows(raw, name), join_path(target, "quarantine"), ["table_name"])
-        written = read_written(spark, clean_path, schema).count()
-        summary.append((name, counts["read"], counts["bad"], written))
+        write_partitioned(quarantined_rows(raw, name), join_path(quarantine_path, f"table_name={name}"), [])
+        rejected = read_written(spark, quarantine_path, quarantine_schema).where(F.col("table_name") == name)
+        return name, raw.count(), rejected.count(), read_written(spark, clean_path, schema).count()
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        summary = list(pool.map(ingest, tables))
     return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_quarantined bigint, "
                                           "rows_written bigint")

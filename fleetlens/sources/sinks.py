@@ -20,10 +20,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     value is written by many tasks in parallel instead of one; overwrite mode
     replaces just the partitions present in ``df`` (dynamic overwrite).
     """
-    (df.sortWithinPartitions(*partition_by).write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*partition_by).parquet(path))
+    writer = df.sortWithinPartitions(*partition_by).write if partition_by else df.write
+    writer = (writer.mode(mode).option("partitionOverwriteMode", "dynamic")
+              .option("maxRecordsPerFile", max_records_per_file))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def write_by_server_day(df: DataFrame, path: str, time_col: str = "captured_at", mode: str = "overwrite") -> None:

@@ -100,17 +100,23 @@ def test_merges_are_order_insensitive_and_idempotent(spark, folder, scratch):
 
 
 def test_ingest_counts_and_rerun(spark, folder, scratch):
+    from fleetlens.sources.tables import FILLED, TELEMETRY_TABLES
+
     target = f"{scratch}/ingest"
-    tables = ["requests", "lock_requests", "db_objects"]
-    first = {r.table_name: r for r in ingest_telemetry(spark, str(folder), target, tables).collect()}
-    second = {r.table_name: r for r in ingest_telemetry(spark, str(folder), target, tables).collect()}
+    first = {r.table_name: r for r in ingest_telemetry(spark, str(folder), target).collect()}
+    second = {r.table_name: r for r in ingest_telemetry(spark, str(folder), target).collect()}
     assert first == second
     con = duck_views(folder)
-    for name in tables:
+    for name in TELEMETRY_TABLES:
+        valid = " AND ".join(f"{c} IS NOT NULL" for c in FILLED[name])
+        kept = f"SELECT * FROM {name} WHERE {valid}"
+        if name != "lock_requests":
+            kept = f"SELECT DISTINCT * FROM {name} WHERE {valid}"
+        expected = (con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0],
+                    con.sql(f"SELECT count(*) FROM {name} WHERE NOT ({valid})").fetchall()[0][0],
+                    con.sql(f"SELECT count(*) FROM ({kept})").fetchall()[0][0])
         r = first[name]
-        assert r.rows_read == con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0]
-        assert r.rows_written <= r.rows_read - r.rows_quarantined
-    assert first["lock_requests"].rows_written == first["lock_requests"].rows_read - first["lock_requests"].rows_quarantined
+        assert (r.rows_read, r.rows_quarantined, r.rows_written) == expected, name
 
 
 def test_wait_deltas_with_scattered_rows_restart_and_no_lookback(spark, folder, scratch):
