@@ -76,3 +76,27 @@ def test_fleet_report_is_union_of_server_reports(spark, report):
         df = report(OneServer(spark, folder, s))
         parts = df if parts is None else parts.unionByName(df)
     assert whole == spark_rows(parts)
+
+
+@pytest.mark.parametrize("report", [
+    lambda t, scope: reports.blocked_requests(t.requests, t.sql_text, scope=scope),
+    lambda t, scope: reports.current_requests(t.requests, t.sql_text, scope=scope),
+    lambda t, scope: reports.wait_time_by_type(t.wait_stats, scope=scope),
+    lambda t, scope: reports.lock_wait_pairs(t.lock_requests, scope=scope),
+])
+def test_empty_scope_is_the_report_of_one_capture(spark, report):
+    folder = str(data_root() / "sf0.01")
+    t = Tables(spark, folder)
+    snap = t.requests.groupBy("server_id", "captured_at").count().orderBy(F.desc("count")).first()
+
+    class OneCapture(Tables):
+        def __getattr__(self, name):
+            df = super().__getattr__(name)
+            if "captured_at" in df.columns and name not in ("sql_text", "query_plans"):
+                df = df.where((F.col("server_id") == snap.server_id) & (F.col("captured_at") == snap.captured_at))
+            return df
+
+    whole = report(t, ("server_id", "captured_at")).where(
+        (F.col("server_id") == snap.server_id) & (F.col("captured_at") == snap.captured_at))
+    single = report(OneCapture(spark, folder), ())
+    assert spark_rows(whole.select(*single.columns)) == spark_rows(single)
