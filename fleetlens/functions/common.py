@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,6 +90,18 @@ def top_k_distinct(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
     return df.withColumn("__dr", F.dense_rank().over(w)).where(F.col("__dr") <= k).drop("__dr").dropDuplicates()
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def newest_first(ts: str | Column) -> Column:
+    """A sort key that orders timestamps without zone from newest to oldest.
+
+    ``epoch - ts`` is an exact day-time interval, so the order never depends
+    on the session time zone (no daylight-saving gaps or overlaps).
+    """
+    return F.lit(EPOCH).cast("timestamp_ntz") - col(ts)
+
+
 def latest_text(lookup: DataFrame, key: str, value: str, scope: Sequence[str] = ("server_id",),
                 wanted: DataFrame | None = None, out_key: str | None = None,
                 out_value: str | None = None) -> DataFrame:
@@ -103,9 +116,8 @@ def latest_text(lookup: DataFrame, key: str, value: str, scope: Sequence[str] =
     src = lookup.select(*scope, key, "captured_at", value)
     if wanted is not None:
         src = src.join(wanted.select(*scope, key).distinct(), [*scope, key], "left_semi")
-    best = F.min(F.when(F.col(value).isNotNull(),
-                        F.struct((-F.unix_micros(F.col("captured_at").cast("timestamp"))).alias("t"),
-                                 F.col(value).alias("v"))))
+    best = F.min(F.when(F.col(value).isNotNull(), F.struct(newest_first("captured_at").alias("t"),
+                                                           F.col(value).alias("v"))))
     out = src.groupBy(*scope, key).agg(best.alias("__best"))
     return out.select(*scope, F.col(key).alias(out_key or key),
                       F.col("__best.v").alias(out_value or value))
@@ -118,13 +130,15 @@ def handle_keys(lookup: DataFrame, key: str, scope: Sequence[str] = ("server_id"
 
 
 def ntz_slot(ts: str | Column, minutes: int) -> Column:
-    """Start of the fixed-length slot (aligned to midnight) holding a timestamp without zone."""
+    """Start of the fixed-length slot (aligned to midnight) holding a timestamp without zone.
+
+    Built from the timestamp's own date and wall-clock hour and minute, so the
+    result never depends on the session time zone.
+    """
     c = col(ts)
+    day = F.to_date(c).cast("timestamp_ntz")
     if minutes == 1440:
-        return F.date_trunc("day", c).cast("timestamp_ntz")
-    if minutes == 60:
-        return F.date_trunc("hour", c).cast("timestamp_ntz")
-    day = F.date_trunc("day", c).cast("timestamp_ntz")
+        return day
     minute_of_day = F.hour(c) * 60 + F.minute(c)
-    start = F.floor(minute_of_day / minutes) * minutes
-    return day + F.make_dt_interval(F.lit(0), F.lit(0), start.cast("int"), F.lit(0))
+    start = (F.floor(minute_of_day / minutes) * minutes).cast("int")
+    return day + F.make_dt_interval(F.lit(0), F.lit(0), start, F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import int_div, not_idle_wait, once
+from fleetlens.functions.common import int_div, not_idle_wait, ntz_slot, once
 from fleetlens.operators.matrix import sparse_matmul
 from fleetlens.operators.sketches import approx_distinct, approx_quantiles, hash_sample, top_items
 from fleetlens.plans.workload import query_stats_deltas, wait_stats_deltas
@@ -47,7 +47,8 @@ def server_wait_similarity(wait_stats: DataFrame) -> DataFrame:
     a = w.select(F.col("server_id").alias("row_id"), F.col("wait_type").alias("col_id"), "value")
     b = w.select(F.col("wait_type").alias("row_id"), F.col("server_id").alias("col_id"), "value")
     prod = sparse_matmul(a, b, validate=False).where(F.col("row_id") <= F.col("col_id"))
-    norms = prod.where(F.col("row_id") == F.col("col_id")).select(F.col("row_id").alias("s"), F.col("value").alias("nn"))
+    norms = (prod.where(F.col("row_id") == F.col("col_id"))
+             .select(F.col("row_id").alias("s"), F.col("value").alias("nn")))
     return (prod.join(norms.withColumnRenamed("s", "row_id").withColumnRenamed("nn", "na"), "row_id")
             .join(norms.withColumnRenamed("s", "col_id").withColumnRenamed("nn", "nb"), "col_id")
             .select(F.col("row_id").alias("server_a"), F.col("col_id").alias("server_b"), F.col("value").alias("dot"),
@@ -63,7 +64,7 @@ def server_features(wait_stats: DataFrame, query_stats: DataFrame) -> DataFrame:
     cpu = (query_stats_deltas(query_stats)
            .groupBy("server_id")
            .agg(F.sum("worker_time").alias("__cpu"), F.sum("executions").alias("__exe"),
-                F.count_distinct(F.date_trunc("hour", "interval_end")).alias("__hours"))
+                F.count_distinct(ntz_slot("interval_end", 60)).alias("__hours"))
            .select("server_id", F.log1p(F.col("__cpu") / F.col("__hours")).alias("cpu_per_hour"),
                    F.log1p(F.col("__exe") / F.col("__hours")).alias("executions_per_hour")))
     return shares.join(cpu, "server_id", "full").fillna(0.0)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import top_k
+from fleetlens.functions.common import newest_first, top_k
 from fleetlens.session import checkpoint_root, join_path
 from fleetlens.sources.sinks import write_partitioned
 from fleetlens.streaming.state import append_new, read_state
@@ -55,7 +55,7 @@ def merge_sql_text_lookup(spark: SparkSession, batch: DataFrame, target: str, bu
     rows = batch.select(*key, "captured_at", "text").withColumn(BUCKET, _bucket("handle", buckets))
     append_new(spark, rows.select(*cols, "captured_at"), captures_path, [*key, "captured_at"], parts)
     best = F.min(F.when(F.col("text").isNotNull(),
-                        F.struct((-F.unix_micros(F.col("text_at").cast("timestamp"))).alias("t"),
+                        F.struct(newest_first("text_at").alias("t"),
                                  F.col("text").alias("v"), F.col("text_at").alias("at"))))
     part = rows.select(*cols, "text", F.col("captured_at").alias("text_at"),
                        F.col("captured_at").alias("first_seen"), F.col("captured_at").alias("last_seen"))

@@ -22,8 +22,8 @@ OFFSETS = ["statement_start_offset", "statement_end_offset"]
 def statement_text_extract(query_stats: DataFrame, sql_text: DataFrame) -> DataFrame:
     """Each cached statement's own text, cut out of its batch text by UTF-16 byte offsets."""
     stmts = query_stats.select("server_id", "sql_handle", *OFFSETS).distinct()
-    batch = latest_text(sql_text, "handle", "text", wanted=stmts.select("server_id", F.col("sql_handle").alias("handle")),
-                        out_key="sql_handle")
+    batch = latest_text(sql_text, "handle", "text",
+                        wanted=stmts.select("server_id", F.col("sql_handle").alias("handle")), out_key="sql_handle")
     return (stmts.join(batch, ["server_id", "sql_handle"], "left")
             .select("server_id", "sql_handle", *OFFSETS,
                     utf16_slice(F.col("text"), F.col("statement_start_offset"), F.col("statement_end_offset"))

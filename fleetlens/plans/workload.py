@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.common import IDLE_WAITS, int_div, isolation_label, latest_text, not_idle_wait, once
+from fleetlens.functions.common import (IDLE_WAITS, int_div, isolation_label, latest_text, not_idle_wait, ntz_slot,
+                                        once)
 from fleetlens.operators.counters import counter_deltas
 
 STATEMENT = ["server_id", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset"]
@@ -136,7 +137,7 @@ def cpu_regressions(query_stats: DataFrame, factor: float = 2.0, recent_hours: i
 def hourly_cpu_by_server(query_stats: DataFrame) -> DataFrame:
     """CPU time, executions and active statements per server and hour, from deltas."""
     deltas = query_stats_deltas(query_stats)
-    return (deltas.groupBy("server_id", F.date_trunc("hour", "interval_end").cast("timestamp_ntz").alias("hour"))
+    return (deltas.groupBy("server_id", ntz_slot("interval_end", 60).alias("hour"))
             .agg(F.sum("worker_time").alias("worker_time"), F.sum("executions").alias("executions"),
                  F.count_distinct("sql_handle", "statement_start_offset").alias("statements")))
 

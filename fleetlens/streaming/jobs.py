@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.common import ntz_slot
 from fleetlens.session import join_path
 from fleetlens.sources.sinks import CAPTURE_DATE, read_written, with_capture_date
 from fleetlens.sources.tables import ALIKE, SCHEMAS, SNAPSHOT
@@ -104,7 +105,7 @@ def start_lock_waits_hourly(spark: SparkSession, source: str, root: str, trigger
     window_day = "window_date"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_start", F.date_trunc("hour", "captured_at").cast("timestamp_ntz"))
+        rows = batch.withColumn("window_start", ntz_slot("captured_at", 60))
         waiting = F.col("req_status") == "WAIT"
         partial = (rows.groupBy("server_id", "window_start", "captured_at")
                    .agg(F.count(F.lit(1)).alias("locks"), F.count_if(waiting).alias("waiting"))

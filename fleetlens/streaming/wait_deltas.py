@@ -119,7 +119,8 @@ def merge_wait_batch(spark: SparkSession, batch: DataFrame, root: str, lookback_
         fresh = _materialize(spark, kept.unionByName(fresh), "wait-merged")
     write_partitioned(fresh, deltas_path, ["server_id", END_DAY], mode="overwrite")
 
-    batch_bounds = new.groupBy(*ENTITY).agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"))
+    batch_bounds = new.groupBy(*ENTITY).agg(F.min("captured_at").alias("first_at"),
+                                            F.max("captured_at").alias("last_at"))
     if bounds is not None:
         servers = batch_bounds.select("server_id").distinct()
         batch_bounds = (bounds.join(servers, "server_id", "left_semi").unionByName(batch_bounds)

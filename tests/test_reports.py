@@ -189,3 +189,18 @@ def test_head_blocker_episodes_follow_consecutive_captures(spark):
                  .where("head_blocker = 7").collect())
     assert out == [(times[0], times[1], 2, logins[1]), (times[3], times[3], 1, logins[1]),
                    (times[5], times[5], 1, logins[2])]
+
+
+def test_time_handling_ignores_the_session_time_zone(spark):
+    from fleetlens.functions.common import latest_text, ntz_slot
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on this day in New York; a zoned conversion would move it to 03:30.
+        rows = [(1, dt.datetime(2026, 3, 8, 2, 30), "h", "zz"), (1, dt.datetime(2026, 3, 8, 3, 30), "h", "aa")]
+        df = spark.createDataFrame(rows, "server_id long, captured_at timestamp_ntz, handle string, text string")
+        assert [tuple(r) for r in latest_text(df, "handle", "text").collect()] == [(1, "h", "aa")]
+        slots = df.select(ntz_slot("captured_at", 60).alias("h"), ntz_slot("captured_at", 15).alias("q")).collect()
+        assert [(r.h.hour, r.q.minute) for r in slots] == [(2, 30), (3, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
