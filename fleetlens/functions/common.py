@@ -93,13 +93,18 @@ def top_k_distinct(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal holding exactly ``value``'s wall-clock time."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def newest_first(ts: str | Column) -> Column:
     """A sort key that orders timestamps without zone from newest to oldest.
 
     ``epoch - ts`` is an exact day-time interval, so the order never depends
     on the session time zone (no daylight-saving gaps or overlaps).
     """
-    return F.lit(EPOCH).cast("timestamp_ntz") - col(ts)
+    return ntz_literal(EPOCH) - col(ts)
 
 
 def latest_text(lookup: DataFrame, key: str, value: str, scope: Sequence[str] = ("server_id",),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.common import ntz_literal
 from fleetlens.operators import compare
 from fleetlens.operators.delimited import join_to_string, split_to_rows
 from fleetlens.plans import blocking, fleet, locks, maintain, quality, reports, scheduled, statements, workload
@@ -331,8 +332,8 @@ def _replay_batches(df: DataFrame) -> list[DataFrame]:
     if bounds["lo"] is None:
         return [df]
     middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    later = df.where(F.col("captured_at") >= F.lit(middle).cast("timestamp_ntz"))
-    earlier = df.where(~(F.col("captured_at") >= F.lit(middle).cast("timestamp_ntz")) | F.col("captured_at").isNull())
+    later = df.where(F.col("captured_at") >= ntz_literal(middle))
+    earlier = df.where(~(F.col("captured_at") >= ntz_literal(middle)) | F.col("captured_at").isNull())
     return [later, earlier, later]
 
 

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.common import ntz_literal
 from fleetlens.plans import blocking, reports
 from fleetlens.session import join_path
 from fleetlens.sources.sinks import with_capture_date, write_by_server_day
@@ -35,9 +36,9 @@ class WindowedTables(Tables):
         df = super().__getattr__(name)
         if name in SNAPSHOT_TABLES:
             if self.start is not None:
-                df = df.where(F.col("captured_at") >= F.lit(self.start).cast("timestamp_ntz"))
+                df = df.where(F.col("captured_at") >= ntz_literal(self.start))
             if self.end is not None:
-                df = df.where(F.col("captured_at") < F.lit(self.end).cast("timestamp_ntz"))
+                df = df.where(F.col("captured_at") < ntz_literal(self.end))
         return df
 
 
