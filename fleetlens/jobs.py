@@ -370,3 +370,7 @@ def statement_cpu_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 def head_blocker_episodes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return blocking.head_blocker_episodes(t.requests, t.sessions)
+
+
+def wait_stats_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.wait_stats_daily_profile(Tables(spark, folder).wait_stats)

@@ -157,3 +157,17 @@ def session_peaks_by_login(sessions: DataFrame) -> DataFrame:
             .agg(F.max("__n").alias("peak_sessions"), F.count(F.lit(1)).alias("snapshots"),
                  F.avg("__n").alias("avg_sessions")))
 
+
+
+def wait_stats_daily_profile(wait_stats: DataFrame, exclude: Sequence[str] = IDLE_WAITS) -> DataFrame:
+    """Per server and day, wait amounts by type (from deltas, idle types excluded) and each type's daily share.
+
+    A day's amounts are the deltas whose interval ends on that day; the share
+    divides by the server's total for the day (one small window per server-day).
+    """
+    deltas = wait_stats_deltas(wait_stats.where(not_idle_wait("wait_type", exclude)))
+    per = (deltas.groupBy("server_id", F.to_date("interval_end").alias("day"), "wait_type")
+           .agg(F.sum("tasks").alias("tasks"), F.sum("wait_ms").alias("wait_ms"),
+                F.sum("signal_ms").alias("signal_ms")))
+    day_total = F.sum("wait_ms").over(Window.partitionBy("server_id", "day"))
+    return per.withColumn("share", F.when(day_total != 0, F.col("wait_ms") / day_total))

@@ -20,7 +20,8 @@ LAZY = ["missing_index_ranking", "unused_indexes", "running_requests", "blocked_
         "statement_text_extract", "statement_fingerprints", "plan_operator_counts", "missing_index_column_rows",
         "missing_index_ddl", "fleet_missing_index_rollup", "split_delimited_to_rows", "join_rows_to_string",
         "key_violations", "preview_table", "approx_distinct_connections", "approx_wait_time_quantiles",
-        "approx_top_statements", "sample_requests", "server_wait_similarity", "top_cpu_queries"]
+        "approx_top_statements", "sample_requests", "server_wait_similarity", "top_cpu_queries",
+        "wait_stats_daily_profile", "statement_cpu_by_fingerprint", "head_blocker_episodes"]
 
 PYTHON_ALLOWED = {"plan_operator_counts"}
 
