@@ -44,6 +44,32 @@ def start_request_ingest(spark: SparkSession, source: str, root: str, trigger_on
     return _start(stream, root, handle, trigger_once, interval, "request_ingest")
 
 
+def merge_alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, threshold: int = 5) -> None:
+    """Fold one batch of request rows into the blocked-facts state and refresh the touched alerts.
+
+    Replaying a batch (same rows, same id) changes nothing: facts already
+    stored are skipped, alerts are recomputed from the facts, and the log only
+    receives snapshots it does not hold yet.
+    """
+    blocked_path, alerts_path, log_path = (join_path(root, p) for p in ("blocked", "alerts", "alert_log"))
+    waiters = with_capture_date(batch.where(F.col("blocking_session_id") > 0)
+                                .select(*S, "session_id", "request_id", "blocking_session_id", "wait_time"))
+    append_new(spark, waiters, blocked_path, [*S, "session_id", "request_id"], BY_DAY)
+    state = read_state(spark, blocked_path)
+    if state is None:
+        return
+    touched = waiters.select(*BY_DAY).distinct()
+    current = (state.join(touched, BY_DAY, "left_semi")
+               .groupBy(*S, CAPTURE_DATE)
+               .agg(F.count_distinct("session_id").alias("blocked_sessions"),
+                    F.max("wait_time").alias("max_wait_time"),
+                    F.count_distinct("blocking_session_id").alias("head_count"))
+               .where(F.col("blocked_sessions") >= threshold))
+    current = current.checkpoint()
+    append_new(spark, current.withColumn("raised_in_batch", F.lit(batch_id)), log_path, S, BY_DAY)
+    overwrite_partitions(current, alerts_path, BY_DAY)
+
+
 def start_blocking_alerts(spark: SparkSession, source: str, root: str, threshold: int = 5,
                           trigger_once: bool = True, interval: str = "1 minute",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -53,25 +79,8 @@ def start_blocking_alerts(spark: SparkSession, source: str, root: str, threshold
     Output: ``root/alerts`` with current values per alerted snapshot, and
     ``root/alert_log`` with one row per alert at the moment it was first raised.
     """
-    blocked_path, alerts_path, log_path = (join_path(root, p) for p in ("blocked", "alerts", "alert_log"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        waiters = with_capture_date(batch.where(F.col("blocking_session_id") > 0)
-                                    .select(*S, "session_id", "request_id", "blocking_session_id", "wait_time"))
-        append_new(spark, waiters, blocked_path, [*S, "session_id", "request_id"], BY_DAY)
-        touched = waiters.select(*BY_DAY).distinct()
-        state = read_state(spark, blocked_path)
-        if state is None:
-            return
-        current = (state.join(touched, BY_DAY, "left_semi")
-                   .groupBy(*S, CAPTURE_DATE)
-                   .agg(F.count_distinct("session_id").alias("blocked_sessions"),
-                        F.max("wait_time").alias("max_wait_time"),
-                        F.count_distinct("blocking_session_id").alias("head_count"))
-                   .where(F.col("blocked_sessions") >= threshold))
-        current = current.checkpoint()
-        append_new(spark, current.withColumn("raised_in_batch", F.lit(batch_id)), log_path, S, BY_DAY)
-        overwrite_partitions(current, alerts_path, BY_DAY)
+        merge_alert_batch(spark, batch, batch_id, root, threshold)
 
     stream = read_stream(spark, source, "requests", max_files_per_trigger)
     return _start(stream, root, handle, trigger_once, interval, "blocking_alerts")
@@ -93,6 +102,42 @@ def start_wait_deltas(spark: SparkSession, source: str, root: str, trigger_once:
     return _start(stream, root, handle, trigger_once, interval, "wait_deltas")
 
 
+def merge_lock_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Fold one batch of lock rows into the partial counts and waiting pairs, and refresh the touched hours.
+
+    Partial counts are keyed by batch id, so a replayed batch is not counted twice.
+    """
+    partials_path, waiting_path, hourly_path = (join_path(root, p) for p in ("partials", "waiting", "hourly"))
+    window_day = "window_date"
+    rows = batch.withColumn("window_start", ntz_slot("captured_at", 60))
+    waiting = F.col("req_status") == "WAIT"
+    partial = (rows.groupBy("server_id", "window_start", "captured_at")
+               .agg(F.count(F.lit(1)).alias("locks"), F.count_if(waiting).alias("waiting"))
+               .withColumn("batch_id", F.lit(batch_id).cast("long"))
+               .withColumn(window_day, F.to_date("window_start")))
+    append_new(spark, partial, partials_path, ["server_id", "captured_at", "batch_id"], ["server_id", window_day])
+    pairs = (rows.where(waiting).select("server_id", "window_start", "captured_at", "req_spid")
+             .withColumn(window_day, F.to_date("window_start")))
+    append_new(spark, pairs, waiting_path, ["server_id", "captured_at", "req_spid"], ["server_id", window_day])
+    touched = partial.select("server_id", "window_start", window_day).distinct()
+    counts = (read_state(spark, partials_path).join(touched, ["server_id", window_day], "left_semi")
+              .groupBy("server_id", window_day, "window_start")
+              .agg(F.sum("locks").alias("locks"), F.sum("waiting").alias("waiting"),
+                   F.count_distinct("captured_at").alias("snapshots")))
+    waiting_state = read_state(spark, waiting_path)
+    if waiting_state is None:
+        sessions = counts.select("server_id", window_day, "window_start").withColumn("waiting_sessions", F.lit(0))
+    else:
+        sessions = (waiting_state.join(touched, ["server_id", window_day], "left_semi")
+                    .groupBy("server_id", window_day, "window_start")
+                    .agg(F.count(F.lit(1)).alias("waiting_sessions")))
+    hourly = (counts.join(sessions, ["server_id", window_day, "window_start"], "left")
+              .select("server_id", window_day, "window_start", "locks", "waiting",
+                      F.coalesce("waiting_sessions", F.lit(0)).cast("long").alias("waiting_sessions"),
+                      "snapshots"))
+    overwrite_partitions(hourly, hourly_path, ["server_id", window_day])
+
+
 def start_lock_waits_hourly(spark: SparkSession, source: str, root: str, trigger_once: bool = True,
                             interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain hourly lock and waiting-lock counts per server (``root/hourly``).
@@ -101,33 +146,8 @@ def start_lock_waits_hourly(spark: SparkSession, source: str, root: str, trigger
     batch id so a replayed batch is not counted twice) and the distinct
     waiting (capture, session) pairs (``root/waiting``).
     """
-    partials_path, waiting_path, hourly_path = (join_path(root, p) for p in ("partials", "waiting", "hourly"))
-    window_day = "window_date"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_start", ntz_slot("captured_at", 60))
-        waiting = F.col("req_status") == "WAIT"
-        partial = (rows.groupBy("server_id", "window_start", "captured_at")
-                   .agg(F.count(F.lit(1)).alias("locks"), F.count_if(waiting).alias("waiting"))
-                   .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                   .withColumn(window_day, F.to_date("window_start")))
-        append_new(spark, partial, partials_path, ["server_id", "captured_at", "batch_id"], ["server_id", window_day])
-        pairs = (rows.where(waiting).select("server_id", "window_start", "captured_at", "req_spid")
-                 .withColumn(window_day, F.to_date("window_start")))
-        append_new(spark, pairs, waiting_path, ["server_id", "captured_at", "req_spid"], ["server_id", window_day])
-        touched = partial.select("server_id", "window_start", window_day).distinct()
-        counts = (read_state(spark, partials_path).join(touched, ["server_id", window_day], "left_semi")
-                  .groupBy("server_id", window_day, "window_start")
-                  .agg(F.sum("locks").alias("locks"), F.sum("waiting").alias("waiting"),
-                       F.count_distinct("captured_at").alias("snapshots")))
-        sessions = (read_state(spark, waiting_path).join(touched, ["server_id", window_day], "left_semi")
-                    .groupBy("server_id", window_day, "window_start")
-                    .agg(F.count(F.lit(1)).alias("waiting_sessions")))
-        hourly = (counts.join(sessions, ["server_id", window_day, "window_start"], "left")
-                  .select("server_id", window_day, "window_start", "locks", "waiting",
-                          F.coalesce("waiting_sessions", F.lit(0)).cast("long").alias("waiting_sessions"),
-                          "snapshots"))
-        overwrite_partitions(hourly, hourly_path, ["server_id", window_day])
+        merge_lock_batch(spark, batch, batch_id, root)
 
     stream = read_stream(spark, source, "lock_requests", max_files_per_trigger)
     return _start(stream, root, handle, trigger_once, interval, "lock_waits_hourly")

@@ -138,3 +138,26 @@ def test_wait_deltas_with_scattered_rows_restart_and_no_lookback(spark, folder,
     con = duck_views(folder)
     sql = (Path(__file__).resolve().parents[1] / "fleetlens" / "plans" / "wait_stats_deltas.sql").read_text()
     assert spark_rows(streams.wait_deltas(spark, root)) == duck_rows(con, sql)
+
+
+def test_replayed_batches_change_nothing(spark, folder, scratch):
+    from fleetlens.streaming.wait_deltas import merge_wait_batch
+
+    con = duck_views(folder)
+    here = Path(__file__).resolve().parents[1] / "fleetlens"
+    requests = spark.read.parquet(str(folder / "requests.parquet"))
+    locks = spark.read.parquet(str(folder / "lock_requests.parquet"))
+    waits = spark.read.parquet(str(folder / "wait_stats.parquet"))
+    a_root, l_root, w_root = f"{scratch}/a", f"{scratch}/l", f"{scratch}/w"
+    for batch_id, (r, lk, w) in enumerate(zip(requests.randomSplit([0.5, 0.5], 1), locks.randomSplit([0.5, 0.5], 2),
+                                             waits.randomSplit([0.5, 0.5], 3))):
+        for _ in range(2):   # the same micro-batch handled twice, as after a failure before its commit
+            streams.merge_alert_batch(spark, r, batch_id, a_root)
+            streams.merge_lock_batch(spark, lk, batch_id, l_root)
+            merge_wait_batch(spark, w, w_root)
+    assert spark_rows(streams.blocking_alerts(spark, a_root)) == duck_rows(
+        con, (here / "streaming" / "stream_blocking_alerts.sql").read_text())
+    assert spark_rows(streams.lock_waits_hourly(spark, l_root)) == duck_rows(
+        con, (here / "streaming" / "stream_lock_waits_hourly.sql").read_text())
+    assert spark_rows(streams.wait_deltas(spark, w_root)) == duck_rows(
+        con, (here / "plans" / "wait_stats_deltas.sql").read_text())

@@ -204,3 +204,23 @@ def test_time_handling_ignores_the_session_time_zone(spark):
         assert [(r.h.hour, r.q.minute) for r in slots] == [(2, 30), (3, 30)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_workload_clusters_separate_distinct_profiles(spark):
+    from fleetlens.plans.fleet import server_workload_clusters
+
+    # Made-up fleet: servers 1-4 wait mostly on locks, servers 5-8 mostly on disk reads.
+    waits, stats = [], []
+    for server in range(1, 9):
+        lock_heavy = server <= 4
+        for hour in range(4):
+            t = T0 + dt.timedelta(hours=hour)
+            for wt, rate in (("LCK_M_X", 900 if lock_heavy else 30), ("PAGEIOLATCH_SH", 30 if lock_heavy else 900)):
+                waits.append(dict(server_id=server, captured_at=t, server_start_time=T0, wait_type=wt,
+                                  waiting_tasks_count=hour, wait_time_ms=rate * 1000 * (hour + 1) + server,
+                                  max_wait_time_ms=0, signal_wait_time_ms=0))
+            stats.append(qs_row("h", 1000 * (hour + 1), 10 * (hour + 1), server_id=server, captured_at=t))
+    out = {r.server_id: r.cluster for r in server_workload_clusters(
+        table(spark, "wait_stats", waits), table(spark, "query_stats", stats), k=2).collect()}
+    assert len(set(out.values())) == 2
+    assert len({out[s] for s in range(1, 5)}) == 1 and len({out[s] for s in range(5, 9)}) == 1
