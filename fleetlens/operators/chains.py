@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlens.session import join_path, work_dir
@@ -38,10 +38,16 @@ def walk_links(links: DataFrame, group: Sequence[str], node: str = "session_id",
     spark = links.sparkSession
     folder = work_dir(spark, "chain-walk")
 
-    def persist(df: DataFrame, step: int) -> DataFrame:
+    def persist(df: DataFrame, step: int) -> tuple[DataFrame, int]:
+        """Write one round's state and read it back; also return how many nodes are still walking.
+
+        The count is observed while the round is written, so no separate job checks convergence.
+        """
         path = join_path(folder, f"round-{step:03d}")
-        df.write.mode("error").parquet(path)
-        return spark.read.parquet(path)
+        seen = Observation(f"{folder.rsplit('/', 1)[-1]}-{step}")
+        walking = F.count_if(~F.col("done") & (F.col("dist") <= F.col("__n")))
+        df.observe(seen, walking.alias("walking")).write.mode("error").parquet(path)
+        return spark.read.parquet(path), seen.get["walking"]
 
     n_links = links.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     state = (links.join(n_links, group)
@@ -49,9 +55,9 @@ def walk_links(links: DataFrame, group: Sequence[str], node: str = "session_id",
                      F.col(target).alias("cur"), F.lit(1).cast("long").alias("dist"),
                      F.col(node).alias("low"), F.lit(False).alias("done"),
                      F.lit(None).cast(links.schema[node].dataType).alias("head"), "__n"))
-    state = persist(state, 0)
+    state, walking = persist(state, 0)
     for step in range(1, max_rounds + 1):
-        if state.where(~F.col("done") & (F.col("dist") <= F.col("__n"))).limit(1).count() == 0:
+        if walking == 0:
             break
         look = state.select(*group, F.col("node").alias("cur"), F.col("cur").alias("c_cur"),
                             F.col("dist").alias("c_dist"), F.col("low").alias("c_low"),
@@ -70,7 +76,7 @@ def walk_links(links: DataFrame, group: Sequence[str], node: str = "session_id",
             (done | ends_here | ends_next).alias("done"),
             F.when(ends_here, F.col("cur")).when(ends_next, F.col("c_head")).otherwise(F.col("head")).alias("head"),
             "__n")
-        state = persist(state, step)
+        state, walking = persist(state, step)
     loop_low = state.where(~F.col("done")).select(*group, F.col("node").alias("cur"), F.col("low").alias("cycle_id"))
     return (state.join(loop_low, [*group, "cur"], "left")
             .select(*group, F.col("node").alias(node), F.col("target").alias(target),
