@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators.compare import key_violations
+from fleetlens.session import work_dir
 
 
 def _widen(col: str, df: DataFrame):
@@ -59,13 +60,26 @@ def validate_matrices(a: DataFrame, b: DataFrame, inner_dim: int | None = None)
             raise ValueError(f"matrix {name.upper()} has repeated or NULL coordinates")
 
 
-def sparse_matmul(a: DataFrame, b: DataFrame, inner_dim: int | None = None, validate: bool = True) -> DataFrame:
+def _materialize(m: DataFrame, name: str) -> DataFrame:
+    spark = m.sparkSession
+    path = work_dir(spark, name)
+    m.select("row_id", "col_id", "value").write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def sparse_matmul(a: DataFrame, b: DataFrame, inner_dim: int | None = None, validate: bool = True,
+                  materialize: bool = False) -> DataFrame:
     """``C[i, j] = sum_k A[i, k] * B[k, j]`` as ``row_id, col_id, value``.
 
     A cell exists when at least one pair of entries meets on ``k``; a sum of 0
-    is kept. ``validate`` runs the conformability and key checks first (two
-    small jobs); without it the product stays lazy.
+    is kept. ``validate`` runs the conformability and key checks first (one
+    job returning one row); without it the product stays lazy. With
+    ``materialize`` the operands are first written below the shared work
+    folder, so operands that are costly to derive are computed once for both
+    the checks and the product.
     """
+    if materialize:
+        a, b = _materialize(a, "matrix-a"), _materialize(b, "matrix-b")
     if validate:
         validate_matrices(a, b, inner_dim)
     left = a.select(F.col("row_id").alias("i"), F.col("col_id").alias("k"), _widen("value", a).alias("av"))
