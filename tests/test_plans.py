@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import jobs
-from fleetlens.plans import reports
+from fleetlens.plans import blocking, reports
 from fleetlens.sources.tables import Tables
 from tests.helpers import data_root, spark_rows
 
@@ -66,6 +66,8 @@ class OneServer(Tables):
     lambda t: reports.lock_holders(t.lock_requests, t.sessions, t.db_objects),
     lambda t: reports.connection_counts(t.sessions, t.connections),
     lambda t: reports.top_cpu_queries(t.query_stats, t.sql_text, t.query_plans),
+    lambda t: reports.lock_wait_pairs(t.lock_requests),
+    lambda t: blocking.head_blockers(t.requests, t.sessions),
 ])
 def test_fleet_report_is_union_of_server_reports(spark, report):
     folder = str(data_root() / "sf0.1")
