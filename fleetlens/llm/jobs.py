@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import near_dups
+from fleetlens.llm import line_rules, near_dups, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it is the one to keep."""
     return near_dups.near_duplicates(_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the secrets found in its text."""
+    return secrets.secret_spans(_table(spark, folder, "documents"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its word and line counts and whether enough good text is left to keep it."""
+    return line_rules.line_quality(_table(spark, folder, "documents"))
