@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import line_rules, near_dups, secrets
+from fleetlens.llm import language_id, line_rules, near_dups, secrets, token_counts, token_files
+from fleetlens.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +26,23 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its word and line counts and whether enough good text is left to keep it."""
     return line_rules.line_quality(_table(spark, folder, "documents"))
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of each whole document."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled ones; `held_out` marks the rest."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", language_id.is_held_out())
+    filters = language_id.learn_filters(docs.where(~F.col("held_out")))
+    return language_id.predict_languages(docs, filters).select(
+        "doc_id", language_id.is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into sorted ORC files and index them from what the files hold."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path)
+    return token_files.token_index(spark, path)
