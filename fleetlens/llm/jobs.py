@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language_id, line_rules, near_dups, secrets, token_counts, token_files
+from fleetlens.llm import (
+    decontaminate, language_id, line_rules, mixing, near_dups, secrets, token_counts, token_files, toxicity, url_filter)
 from fleetlens.session import work_dir
 
 
+#: Target share of tokens per domain of the mixed collection.
+MIX = {"good": 0.9, "low_quality": 0.08, "toxic": 0.02}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -46,3 +51,35 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path)
     return token_files.token_index(spark, path)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probabilities of low quality and, knowing that, of toxicity; `toxic` at one half or more."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxicity"))
+    chain = toxicity.learn_chain(docs.join(labels, "doc_id"), ["low_quality", "toxicity"])
+    return toxicity.score_chain(docs, chain).withColumn("toxic", F.col("p_toxicity") >= 0.5)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with its host, the address rule that fits it, and whether to allow or block it."""
+    return url_filter.judge_pages(_table(spark, folder, "pages"))
+
+
+def mixing_rates_for(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rates that bring `docs` to the target mix of good, low-quality and toxic text, learned from `labels`."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(
+        F.col("quality") == 1, "good")
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
+    return mixing.mixing_rates(docs, mixing.learn_domains(labelled, domain, list(MIX)), MIX)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domain probabilities and the rate at which to draw it for the target mix."""
+    return mixing_rates_for(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it stands there."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -8,12 +8,14 @@ groups by their metadata, and a reader of everything gets one task per group of
 from __future__ import annotations
 
 import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +25,9 @@ from fleetlens.llm.vocabulary import vocabulary_file
 END_ID = 2
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX = 1000
-MAX_KNOWN_CHUNKS = 1_000_000
+#: How many chunks and pieces a Python worker remembers before it starts anew; this bounds memory, not results.
+MAX_CHUNKS = 300_000
+MAX_PIECES = 700_000
 
 
 @lru_cache(maxsize=2)
@@ -31,40 +35,56 @@ def _tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(vocabulary_file(name))
 
 
-@lru_cache(maxsize=2)
-def drops_white_space(name: str) -> bool:
-    """Whether a tokenizer cuts at white space and drops it, so that chunks between spaces encode on their own."""
+def piece_pattern(name: str) -> regex.Pattern | None:
+    """How a tokenizer cuts small-letter text into pieces that it encodes one by one, if it does and drops the space.
+
+    None for any other tokenizer, such as one that keeps white space or looks across it.
+    """
     with open(vocabulary_file(name), encoding="utf-8") as lines:
         spec = json.load(lines)
-    splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [spec.get("pre_tokenizer") or {}]
-    added = spec.get("added_tokens") or []
-    return (splits[0].get("type") == "Split" and splits[0].get("behavior") == "Removed" and splits[0].get("invert")
-            and "[^\\s" in splits[0]["pattern"].get("Regex", "") and not spec.get("post_processor")
-            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added))
+    steps = (spec.get("normalizer") or {}).get("normalizers") or []
+    cut = ((spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    if [step["type"] for step in steps] != ["NFC", "Replace", "Lowercase"] or spec.get("post_processor") \
+            or (cut.get("type"), cut.get("behavior"), cut.get("invert")) != ("Split", "Removed", True):
+        return None
+    return regex.compile(cut["pattern"]["Regex"])
 
 
 class ChunkEncoder:
-    """Encodes whole texts, remembering the ids of chunks between white space where the tokenizer allows it."""
+    """Encodes whole texts. Chunks between white space, and the pieces they consist of, are encoded once and kept."""
+
+    #: Special tokens are found before pieces are cut; small sigma depends on its place in a word; and the separators
+    #: 1C to 1F end a word for Python alone. Chunks with any of these go to the tokenizer whole.
+    UNSAFE = regex.compile("<\\||Σ|İ|[\x1c-\x1f]")
 
     def __init__(self, name: str) -> None:
         self.tokenizer = _tokenizer(name)
-        self.by_chunk = drops_white_space(name)
-        self.known: dict[str, bytes] = {}
+        self.pattern = piece_pattern(name)
+        self.chunks: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: list[str]) -> None:
+        cut = [[chunk] if self.UNSAFE.search(chunk) else self.pattern.findall(unicodedata.normalize("NFC", chunk).lower())
+               for chunk in chunks]
+        if len(self.pieces) > MAX_PIECES:
+            self.pieces.clear()
+        new = list(set().union(*cut) - self.pieces.keys())
+        self.pieces.update(zip(new, self._plain(new)))
+        self.chunks.update((chunk, b"".join(map(self.pieces.__getitem__, own))) for chunk, own in zip(chunks, cut))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers, without special tokens around them."""
-        # The separators 1C to 1F end a word for Python but not for tokenizers, so their texts are encoded as one chunk.
-        split = [text.split() if self.by_chunk and not any(c in text for c in "\x1c\x1d\x1e\x1f") else [text]
-                 for text in texts]
-        if len(self.known) > MAX_KNOWN_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(encoded.ids, "<i4").tobytes()
-        ids = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
-        if not self.by_chunk:
-            self.known.clear()
-        return ids
+        if self.pattern is None:
+            return self._plain(texts)
+        split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
+        if len(self.chunks) > MAX_CHUNKS:
+            self.chunks.clear()
+        self._learn(list(set().union(*split) - self.chunks.keys()))
+        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
 
 
 @lru_cache(maxsize=2)
