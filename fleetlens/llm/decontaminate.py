@@ -1,13 +1,14 @@
 """Find benchmark passages inside documents, verbatim or reworded, by latent semantic retrieval.
 
 1. Every text is cut into windows of `WINDOW` words, a new one every `STRIDE` words. A window is a TF-IDF vector over
-   hashed words; frequencies come from all windows of all documents.
+   hashed words; word frequencies come from all documents.
 2. A randomised singular value decomposition of all windows gives `DIMENSIONS` latent directions: one pass multiplies
    the matrix with its transpose and a random block, each task adds up its own part, and the directions follow from the
    small block that is left. They are scaled to equal variance, so that common words do not make all windows alike. No
    task or driver ever holds the windows.
 3. The benchmark's windows are projected and broadcast (the benchmark must have at most `MAX_BENCHMARK_WORDS` words).
-   Each task projects its documents' windows and takes those with a cosine of `MIN_COSINE` or more as candidates.
+   Each task projects its documents' windows and takes those with a cosine of `MIN_COSINE` or more as candidates,
+   provided that half of the window's words occur in the item at all.
 4. A candidate is confirmed on the words themselves: the longest common subsequence of the benchmark item and the text
    around the window covers `MIN_COVERED` of the item, or `MIN_PARTLY` of it when the item's answer stands there too.
 """
@@ -28,7 +29,7 @@ from fleetlens.llm.words import text_pieces, word_bounds, word_hashes
 WINDOW, STRIDE, ITEM_STRIDE = 16, 8, 4
 TERM_BITS = 12
 TERMS = 1 << TERM_BITS
-DIMENSIONS = 48
+DIMENSIONS = 40
 MIN_COSINE = 0.7
 MIN_COVERED, MIN_PARTLY = 0.75, 0.5
 MAX_BENCHMARK_WORDS = 2_000_000
@@ -36,25 +37,25 @@ MAX_BENCHMARK_WORDS = 2_000_000
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
-def _blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words of a piece, where each stride of words starts, and which text it belongs to."""
+def _blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words of each stride, short ones filled up with the term `TERMS`, and the text each stride belongs to."""
     starts, ends, firsts = word_bounds(data, offsets)
     terms = (word_hashes(data, starts, ends, lower=True) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
     counts = -(-np.diff(firsts) // STRIDE)
     owner = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return terms, firsts[owner] + place * STRIDE, owner
-
-
-def _windows(values: np.ndarray, blocks: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Sums of per-word rows over each window: a stride's words and the next one's of the same text."""
-    if not len(blocks):
-        return np.zeros((0, values.shape[1]), values.dtype)
-    sums = np.add.reduceat(values, blocks, axis=0)
-    follows = np.flatnonzero(owner[1:] == owner[:-1])
-    out = sums.copy()
-    out[follows] += sums[follows + 1]
-    return out
+    out = np.full((len(owner), STRIDE), TERMS)
+    word = np.arange(len(terms)) - np.repeat(firsts[:-1], np.diff(firsts))
+    row = np.repeat(np.cumsum(counts) - counts, np.diff(firsts)) + word // STRIDE
+    out[row, word % STRIDE] = terms
+    return out, owner
+
+
+def _sums(vectors: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The sum of the words' vectors for each stride."""
+    total = vectors[blocks[:, 0]]
+    for k in range(1, STRIDE):
+        total += vectors[blocks[:, k]]
+    return total
 
 
 def _totals(rows: np.ndarray) -> pa.RecordBatch:
@@ -72,19 +73,29 @@ def _add_up(parts: DataFrame, width: int) -> np.ndarray:
     return out
 
 
+def _with_blank(vectors: np.ndarray) -> np.ndarray:
+    """Append the zero vector of the term that fills up short strides."""
+    return np.vstack([vectors, np.zeros((1, vectors.shape[1]))]).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each hashed word's weighted latent vector."""
+    """Each hashed word's weighted latent vector, then a zero vector."""
 
     vectors: np.ndarray
 
-    def project(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit vectors of all windows, the text each belongs to, and its first word within that text."""
-        terms, blocks, owner = _blocks(data, offsets)
-        found = _windows(self.vectors[terms], blocks, owner)
+    def project(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors and hashed words of all windows, the text each is from, and its first word's place there."""
+        blocks, owner = _blocks(data, offsets)
+        sums = _sums(self.vectors, blocks)
+        found = sums.copy()
+        follows = np.flatnonzero(owner[1:] == owner[:-1])
+        found[follows] += sums[follows + 1]
+        words = np.hstack([blocks, np.full_like(blocks, TERMS)])
+        words[follows, STRIDE:] = blocks[follows + 1]
         found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
         first = np.searchsorted(owner, owner)
-        return found, owner, (np.arange(len(owner)) - first) * STRIDE
+        return found, words, owner, (np.arange(len(owner)) - first) * STRIDE
 
 
 def learn_space(texts: DataFrame, text_col: str = "text") -> LatentSpace:
@@ -95,26 +106,23 @@ def learn_space(texts: DataFrame, text_col: str = "text") -> LatentSpace:
         seen = np.zeros((TERMS, 1))
         for batch in batches:
             for _, _, data, offsets in text_pieces(batch.column(0)):
-                terms, blocks, _ = _blocks(data, offsets)
-                stride = np.repeat(np.arange(len(blocks)), np.diff(np.append(blocks, len(terms))))
-                seen[:, 0] += np.bincount(np.unique(stride * TERMS + terms) % TERMS, minlength=TERMS)
+                seen[:, 0] += np.bincount(_blocks(data, offsets)[0].ravel(), minlength=TERMS + 1)[:TERMS]
         yield _totals(seen)
 
     seen = _add_up(texts.mapInArrow(frequencies, "term long, row array<double>"), 1)[:, 0]
-    idf = np.log((1 + seen.sum() / STRIDE) / (1 + seen)).clip(0.1).astype(np.float32)
+    idf = np.log((1 + seen.sum()) / (1 + seen)).clip(0.1).astype(np.float32)
     block = np.random.default_rng(5).standard_normal((TERMS, DIMENSIONS)).astype(np.float32)
-    first = texts.sparkSession.sparkContext.broadcast(idf[:, None] * block)
+    first = texts.sparkSession.sparkContext.broadcast(_with_blank(idf[:, None] * block))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((TERMS, DIMENSIONS))
         for batch in batches:
             for _, _, data, offsets in text_pieces(batch.column(0)):
-                terms, blocks, _ = _blocks(data, offsets)
-                if len(terms):
-                    stride = np.repeat(np.arange(len(blocks)), np.diff(np.append(blocks, len(terms))))
-                    sums = np.add.reduceat(first.value[terms], blocks, axis=0)
-                    for k in range(DIMENSIONS):
-                        total[:, k] += np.bincount(terms, sums[stride, k], TERMS)
+                blocks, _ = _blocks(data, offsets)
+                sums = _sums(first.value, blocks)
+                for k in range(DIMENSIONS):
+                    own = np.repeat(sums[:, k], STRIDE)
+                    total[:, k] += np.bincount(blocks.ravel(), own, TERMS + 1)[:TERMS]
         yield _totals(total)
 
     product = idf[:, None] * _add_up(texts.mapInArrow(multiply, "term long, row array<double>"), DIMENSIONS)
@@ -122,7 +130,7 @@ def learn_space(texts: DataFrame, text_col: str = "text") -> LatentSpace:
     sizes, turns = np.linalg.eigh((inner + inner.T) / 2)
     known = sizes > max(sizes.max(), 1e-9) * 1e-6
     directions, spread, _ = np.linalg.svd(product @ (turns[:, known] / np.sqrt(sizes[known])), full_matrices=False)
-    return LatentSpace((idf[:, None] * directions / np.maximum(spread, 1e-6)).astype(np.float32))
+    return LatentSpace(_with_blank(idf[:, None] * directions / np.maximum(spread, 1e-6)))
 
 
 def plain_words(text: str) -> list[str]:
@@ -164,34 +172,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         return docs.sparkSession.createDataFrame([], f"{id_col} long, {item_col} long, share double")
     space = learn_space(docs, text_col)
     rows, vectors = [], []
+    holds = np.zeros((len(items), TERMS + 1), bool)
     for k, (_, text) in enumerate(items):
         words = text.split()
         shifted = pa.array([" ".join(words[s:]) for s in range(0, min(STRIDE, len(words)), ITEM_STRIDE)],
                            pa.string())
         for _, _, data, offsets in text_pieces(shifted):
-            found, owner, place = space.project(data, offsets)
+            found, terms, owner, place = space.project(data, offsets)
+            holds[k, terms] = True
             whole = owner * ITEM_STRIDE + place + WINDOW <= len(words)
             if not whole.any():
                 whole[0] = True
             vectors.append(found[whole])
             rows.append(np.full(int(whole.sum()), k))
+    holds[:, TERMS] = False
     sentences = [re.split(r"(?<=[.!?])\s+", text.strip()) for _, text in items]
     shared = docs.sparkSession.sparkContext.broadcast((
-        space, np.concatenate(rows), np.ascontiguousarray(np.concatenate(vectors).T),
+        space, holds, np.concatenate(rows), np.ascontiguousarray(np.concatenate(vectors).T),
         [(item, plain_words(text), plain_words(s[-1]) if len(s) > 1 else [])
          for (item, text), s in zip(items, sentences)]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, item_of, targets, items = shared.value
+        space, holds, item_of, targets, items = shared.value
         for batch in batches:
             ids, found_items, shares = [], [], []
             for row, end, data, offsets in text_pieces(batch.column(1)):
-                windows, owner, place = space.project(data, offsets)
+                windows, terms, owner, place = space.project(data, offsets)
                 hits: dict[tuple[int, int], list[int]] = {}
-                for start in range(0, len(windows), 4096):
-                    near = windows[start: start + 4096] @ targets >= MIN_COSINE
-                    for w, t in zip(*np.nonzero(near)):
-                        hits.setdefault((int(owner[start + w]), int(item_of[t])), []).append(int(place[start + w]))
+                for start in range(0, len(windows), 512):
+                    cosines = windows[start: start + 512] @ targets
+                    close = np.flatnonzero(cosines.max(axis=1) >= MIN_COSINE)
+                    at, target = np.nonzero(cosines[close] >= MIN_COSINE)
+                    at, item = start + close[at], item_of[target]
+                    shared_words = holds[item[:, None], terms[at]].sum(axis=1)
+                    enough = 2 * shared_words >= (terms[at] < TERMS).sum(axis=1)
+                    for w, i in set(zip(at[enough].tolist(), item[enough].tolist())):
+                        hits.setdefault((int(owner[w]), i), []).append(int(place[w]))
                 split: dict[int, list[str]] = {}
                 for (k, item), places in hits.items():
                     if k not in split:
