@@ -90,8 +90,9 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected(edges: DataFrame) -> DataFrame:
     """`(node, root)` for every node of the undirected edges `(a, b)`: `root` is the smallest node it can reach.
 
-    Every round maps each node to its smallest neighbour and merges the two, until no edge is left; the number of
-    nodes at least halves each time. Hubs are pre-aggregated, and no group is gathered in one place.
+    Every round maps each node to its smallest neighbour, follows these steps to their end by doubling, and merges the
+    nodes on the way, until no edge is left; the number of nodes at least halves each time. Hubs are pre-aggregated,
+    and no group is gathered in one place.
     """
     roots = None
     edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
@@ -99,6 +100,12 @@ def connected(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         step = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
             "node", F.least("node", "least").alias("root")).checkpoint()
+        moving = True
+        while moving:
+            step = step.join(step.toDF("root", "next"), "root").select(
+                "node", F.col("next").alias("root"), (F.col("next") < F.col("root")).alias("moved")).checkpoint()
+            moving = not step.where("moved").isEmpty()
+            step = step.drop("moved")
         if roots is None:
             roots = step
         else:
