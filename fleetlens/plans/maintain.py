@@ -42,7 +42,7 @@ def merge_query_stats_latest(spark: SparkSession, batch: DataFrame, target: str,
 
 
 def query_stats_latest(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    return spark.read.parquet(target).drop(BUCKET).withColumn("server_id", F.col("server_id").cast("long"))
 
 
 def merge_sql_text_lookup(spark: SparkSession, batch: DataFrame, target: str, buckets: int = 32) -> None:
@@ -75,4 +75,4 @@ def merge_sql_text_lookup(spark: SparkSession, batch: DataFrame, target: str, bu
 
 def sql_text_lookup(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(join_path(target, "lookup")).select(
-        "server_id", "handle", "text", "first_seen", "last_seen", "n_captures")
+        F.col("server_id").cast("long"), "handle", "text", "first_seen", "last_seen", "n_captures")

@@ -130,7 +130,7 @@ def cpu_regressions(query_stats: DataFrame, factor: float = 2.0, recent_hours: i
     out = per.where((F.col("re") > 0) & (F.col("be") > 0)).select(
         *keys, (F.col("bw") / F.col("be")).alias("baseline_cpu_per_exec"),
         (F.col("rw") / F.col("re")).alias("recent_cpu_per_exec"))
-    out = out.withColumn("ratio", F.col("recent_cpu_per_exec") / F.col("baseline_cpu_per_exec"))
+    out = out.withColumn("ratio", F.try_divide("recent_cpu_per_exec", "baseline_cpu_per_exec"))
     return out.where(F.col("ratio") >= factor)
 
 

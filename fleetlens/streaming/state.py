@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+
 from fleetlens.session import path_exists
 from fleetlens.sources.sinks import write_partitioned
 from fleetlens.sources.tables import SCHEMAS
@@ -22,10 +24,15 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of a state table, or None before its first write."""
+    """The rows of a state table, or None before its first row: writing no rows leaves a folder without files."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
