@@ -8,6 +8,8 @@ groups by their metadata, and a reader of everything gets one task per group of
 from __future__ import annotations
 
 import json
+import os
+import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -25,9 +27,8 @@ from fleetlens.llm.vocabulary import vocabulary_file
 END_ID = 2
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX = 1000
-#: How many chunks and pieces a Python worker remembers before it starts anew; this bounds memory, not results.
-MAX_CHUNKS = 300_000
-MAX_PIECES = 700_000
+#: How many pieces a Python worker remembers before it starts anew; this bounds memory, not results.
+MAX_PIECES = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -50,51 +51,58 @@ def piece_pattern(name: str) -> regex.Pattern | None:
     return regex.compile(cut["pattern"]["Regex"])
 
 
-class ChunkEncoder:
-    """Encodes whole texts. Chunks between white space, and the pieces they consist of, are encoded once and kept."""
+@lru_cache(maxsize=1)
+def uncuttable() -> regex.Pattern:
+    """Finds what makes a text unfit for cutting here; such a text goes to the tokenizer whole.
 
-    #: Special tokens are found before pieces are cut; small sigma depends on its place in a word; and the separators
-    #: 1C to 1F end a word for Python alone. Chunks with any of these go to the tokenizer whole.
-    UNSAFE = regex.compile("<\\||Σ|İ|[\x1c-\x1f]")
+    Special tokens are found before pieces are cut, capital dotted I gains a mark that other marks may pass, the
+    separators 1C to 1F end a word for Python alone, and letters and digits that are newer than Python's own tables may
+    be signs to the tokenizer.
+    """
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
+    newer = "".join(c for c in letters if unicodedata.category(c) == "Cn")
+    return regex.compile(f"<\\||[İ\x1c-\x1f{newer}]")
+
+
+class PieceEncoder:
+    """Encodes whole texts. The pieces that texts consist of are encoded once and kept."""
 
     def __init__(self, name: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"    # a task has one core; more threads only cost time
         self.tokenizer = _tokenizer(name)
         self.pattern = piece_pattern(name)
-        self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        cut = [[chunk] if self.UNSAFE.search(chunk) else self.pattern.findall(unicodedata.normalize("NFC", chunk).lower())
-               for chunk in chunks]
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
-        new = list(set().union(*cut) - self.pieces.keys())
-        self.pieces.update(zip(new, self._plain(new)))
-        self.chunks.update((chunk, b"".join(map(self.pieces.__getitem__, own))) for chunk, own in zip(chunks, cut))
+    def _cut(self, text: str) -> list[str]:
+        """The text's pieces in small letters; sigma is always the same one, wherever it stands in a word."""
+        if not unicodedata.is_normalized("NFC", text) or uncuttable().search(text):
+            return [text]
+        return self.pattern.findall(text.replace("Σ", "σ").lower())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers, without special tokens around them."""
         if self.pattern is None:
             return self._plain(texts)
-        split = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-        if len(self.chunks) > MAX_CHUNKS:
-            self.chunks.clear()
-        self._learn(list(set().union(*split) - self.chunks.keys()))
-        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        cut = [self._cut(text) for text in texts]
+        if len(self.pieces) > MAX_PIECES:
+            self.pieces.clear()
+        new = list(set().union(*cut) - self.pieces.keys())
+        self.pieces.update(zip(new, self._plain(new)))
+        return [b"".join(map(self.pieces.__getitem__, own)) for own in cut]
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(name: str) -> ChunkEncoder:
-    """The process's encoder, which later tasks of the same Python worker reuse with all chunks it knows."""
-    return ChunkEncoder(name)
+def piece_encoder(name: str) -> PieceEncoder:
+    """The process's encoder, which later tasks of the same Python worker reuse with all pieces it knows."""
+    return PieceEncoder(name)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = chunk_encoder(tokenizer), np.array([end_id], "<i4").tobytes()
+    encoder, end = piece_encoder(tokenizer), np.array([end_id], "<i4").tobytes()
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.slice(first, 256)
