@@ -13,15 +13,16 @@ def with_capture_date(df: DataFrame, time_col: str = "captured_at") -> DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite",
-                      max_records_per_file: int = 5_000_000) -> None:
+                      max_records_per_file: int = 5_000_000, replace_all: bool = False) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
     Rows are only sorted within their tasks (no shuffle), so a hot partition
     value is written by many tasks in parallel instead of one; overwrite mode
-    replaces just the partitions present in ``df`` (dynamic overwrite).
+    replaces just the partitions present in ``df`` (dynamic overwrite), or with
+    ``replace_all`` everything written to ``path`` before.
     """
     writer = df.sortWithinPartitions(*partition_by).write if partition_by else df.write
-    writer = (writer.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = (writer.mode(mode).option("partitionOverwriteMode", "static" if replace_all else "dynamic")
               .option("maxRecordsPerFile", max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -119,6 +119,20 @@ def test_ingest_counts_and_rerun(spark, folder, scratch):
         assert (r.rows_read, r.rows_quarantined, r.rows_written) == expected, name
 
 
+def test_later_deliveries_of_a_day_keep_earlier_rows(spark, folder, scratch):
+    names = ["requests", "lock_requests"]
+    for k in range(2):
+        (Path(scratch) / f"d{k}").mkdir()
+        for name in names:
+            data = pq.read_table(folder / f"{name}.parquet")
+            pq.write_table(data.take(list(range(k, data.num_rows, 2))), Path(scratch) / f"d{k}" / f"{name}.parquet")
+    for k in (0, 1):
+        ingest_telemetry(spark, f"{scratch}/d{k}", f"{scratch}/parts", names)
+    again = {r.table_name: r[2:] for r in ingest_telemetry(spark, f"{scratch}/d0", f"{scratch}/parts", names).collect()}
+    whole = {r.table_name: r[2:] for r in ingest_telemetry(spark, str(folder), f"{scratch}/whole", names).collect()}
+    assert again == whole
+
+
 def test_wait_deltas_with_scattered_rows_restart_and_no_lookback(spark, folder, scratch):
     import numpy as np
 
