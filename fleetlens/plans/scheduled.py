@@ -3,8 +3,9 @@
 Snapshot inputs are filtered to the window (the filter reaches the Parquet
 scans); lookup tables (texts, plans, object catalog) are read whole, since a
 text or name may have been captured outside the window. Each report is
-written to its own folder partitioned by server and capture day; rerunning a
-window replaces exactly that window's partitions.
+written to its own folder, partitioned by window, server and capture day;
+rerunning a window replaces exactly what that window wrote. Windows that do not
+overlap add up to one run over all of them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.common import ntz_literal
 from fleetlens.plans import blocking, reports
 from fleetlens.session import join_path
-from fleetlens.sources.sinks import with_capture_date, write_by_server_day
+from fleetlens.sources.sinks import CAPTURE_DATE, with_capture_date, write_partitioned
 from fleetlens.sources.tables import Tables
 
 SNAPSHOT_TABLES = ("requests", "sessions", "connections", "lock_requests", "query_stats", "wait_stats",
@@ -64,18 +65,24 @@ def report_plans(t) -> dict[str, DataFrame]:
     }
 
 
+def window_name(start: dt.datetime | None, end: dt.datetime | None) -> str:
+    """A window as a folder name; an open end is called ``open``."""
+    return "_".join(t.strftime("%Y%m%dT%H%M%S.%f") if t else "open" for t in (start, end))
+
+
 def run_reports(spark: SparkSession, folder: str, out_root: str, start: dt.datetime | None = None,
                 end: dt.datetime | None = None, parallel_jobs: int = 4) -> DataFrame:
-    """Write every per-snapshot report for the window to ``out_root/<report>``; return rows written per report.
+    """Write every per-snapshot report for the window to ``out_root/<report>``; return the window's rows per report.
 
     The reports are independent, so up to ``parallel_jobs`` of them are
     submitted at once; Spark's scheduler runs their tasks side by side.
     """
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, plan = item
-        path = join_path(out_root, name)
-        write_by_server_day(plan, path)
-        written = spark.read.schema(with_capture_date(plan).schema).parquet(path)
+        path = join_path(out_root, name, f"report_window={window_name(start, end)}")
+        rows = with_capture_date(plan)
+        write_partitioned(rows, path, ["server_id", CAPTURE_DATE], replace_all=True)
+        written = spark.read.schema(rows.schema).parquet(path)
         return name, path, written.count()
 
     plans = report_plans(WindowedTables(spark, folder, start, end))

@@ -26,3 +26,19 @@ def test_window_limits_snapshots(spark, scratch):
     written = spark.read.parquet(summary["current_requests"].path)
     bounds = written.agg({"captured_at": "min"}).first()[0], written.agg({"captured_at": "max"}).first()[0]
     assert start <= bounds[0] and bounds[1] < end
+
+
+def test_half_days_add_up_and_a_rerun_replaces_its_window(spark, scratch):
+    folder = str(data_root() / "sf0.001")
+    start, noon, end = dt.datetime(2026, 11, 3), dt.datetime(2026, 11, 3, 12), dt.datetime(2026, 11, 4)
+
+    def counts(root, *window):
+        return {r.report: r.rows_written for r in run_reports(spark, folder, f"{scratch}/{root}", *window).collect()}
+
+    whole = counts("whole", start, end)
+    early, late = counts("halves", start, noon), counts("halves", noon, end)
+    assert counts("halves", start, noon) == early
+    assert {name: early[name] + late[name] for name in whole} == whole
+    name = "current_requests"
+    halves = spark.read.parquet(f"{scratch}/halves/{name}").drop("report_window")
+    assert spark_rows(halves) == spark_rows(spark.read.parquet(f"{scratch}/whole/{name}").drop("report_window"))
