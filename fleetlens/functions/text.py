@@ -31,6 +31,6 @@ def fingerprint(text: Column) -> Column:
     """Normal form of a statement: literals and numbers become ?, lower case, single spaces, trimmed."""
     out = F.regexp_replace(text, STRING_LITERAL, "?")
     out = F.regexp_replace(out, NUMBER, "?")
-    out = F.lower(out)
+    out = F.lower(F.translate(out, "Σİ", "σi"))    # one small letter each, wherever it stands in a word
     out = F.regexp_replace(out, WHITESPACE_RUN, " ")
     return F.btrim(out, F.lit(" "))

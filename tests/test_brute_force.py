@@ -70,7 +70,7 @@ def normal_form(text: str) -> str:
         i += 1
     text = "".join(out)
     text = re.sub(r"(?<![^\W_]|[0-9_@#$])[0-9]+(?:\.[0-9]+)?", "?", text)
-    text = text.lower()
+    text = "".join(c.lower()[0] for c in text)    # simple lower case: each character alone
     text = re.sub(r"[ \t\r\n]+", " ", text)
     return text.strip(" ")
 
