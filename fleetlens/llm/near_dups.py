@@ -12,6 +12,10 @@ more; a group is everything reachable over links.
    members with the most company over all bands, which are the originals that copies derive from. Edges are
    confirmed on full sets. Members that are still apart are compared again around other centres, until a whole
    round joins nothing new.
+4. What the stars missed is then looked for in full: in every bucket that still holds several groups, each document
+   outside the bucket's largest group is compared with all members of the other groups. Any link between two groups
+   has such a document at one end, so no pair that shares a bucket is left out. Both sides are cut into blocks of
+   bounded size that are spread over the tasks; a block's documents are looked up together, not pair by pair.
 
 Group ids come from contracting the confirmed edges, a few aggregations and joins for a graph of any size.
 """
@@ -30,6 +34,7 @@ from fleetlens.llm.words import mix, shingle_sets
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 BIN_BITS = 7
+BLOCK_HASHES = 200_000
 
 _RNG = np.random.default_rng(31)
 _BORROW_ORDER = np.argsort(_RNG.random((BINS, BINS)), axis=1).astype(np.int16)
@@ -116,6 +121,67 @@ def connected(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _links_between(apart: pa.Table, others: pa.Table) -> pa.Table:
+    """Links between two blocks of `(task, doc, root, set)`: one per document that is apart and group it belongs to."""
+    links: list[tuple[int, int]] = []
+    if len(apart) and len(others):
+        docs, roots = apart["doc"].to_numpy(), apart["root"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in apart["set"]]
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        owner = owner[order]
+        known, first, times = np.unique(hashes[order], return_index=True, return_counts=True)
+        joined = set()
+        for doc, root, held in zip(others["doc"].to_pylist(), others["root"].to_pylist(), others["set"]):
+            held = np.frombuffer(held.as_buffer(), np.uint64)
+            place = np.minimum(np.searchsorted(known, held), len(known) - 1)
+            place = place[known[place] == held]
+            n = times[place]
+            at = np.arange(n.sum()) + np.repeat(first[place] - np.cumsum(n) + n, n)
+            shared = np.bincount(owner[at], minlength=len(sets))
+            for k in np.flatnonzero((100 * shared >= 75 * (sizes + len(held) - shared)) & (roots != root)).tolist():
+                if (k, root) not in joined:
+                    joined.add((k, root))
+                    links.append((int(docs[k]), doc))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def links_left(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links `(a, b)` that join different groups of `roots`, from all pairs of `members` that share a bucket.
+
+    Buckets of two are left out: their only pair is an edge of the first stars.
+    """
+    placed = members.where("count > 2").join(roots.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "doc", "bucket", "n_shingles", F.coalesce("root", "doc").alias("root"))
+    largest = placed.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    mixed = placed.join(largest, "bucket").select(
+        "doc", "bucket", "n_shingles", "root", (F.col("root") != F.col("largest.root")).alias("apart")).checkpoint()
+
+    apart = mixed.where("apart").groupBy("doc", "n_shingles", "root").agg(F.min("bucket").alias("home"))
+    homes = apart.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK_HASHES).alias("parts"))
+    blocks = 1 + (apart.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_HASHES
+    apart = apart.join(homes, "home").select("doc", "root", "n_shingles", F.when(
+        F.col("parts") == 1, F.pmod("home", F.lit(blocks))).otherwise(
+        F.xxhash64("home", F.pmod(F.xxhash64("doc"), "parts"))).alias("block")).checkpoint()
+    wanted = mixed.where("apart").select("doc", "bucket").join(apart, "doc").groupBy("bucket", "block").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+        F.min("root").alias("low"), F.max("root").alias("high"))
+    others = mixed.join(wanted, "bucket").where("low <> root OR high <> root").where(
+        "100 * n_shingles >= 75 * least AND 75 * n_shingles <= 100 * most").select(
+        "block", "doc", "root", "n_shingles").distinct().checkpoint()
+    slices = others.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_HASHES).alias("slices"))
+    left = apart.join(slices, "block").select(
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "block", "doc", "root")
+    right = others.join(slices, "block").select(
+        F.pmod(F.xxhash64("doc"), "slices").alias("slice"), "block", "doc", "root")
+    left, right = (side.join(sets, "doc").select(F.xxhash64("block", "slice").alias("task"), "doc", "root", "set").toDF("task", "doc", "root", "set")
+                   for side in (left, right))
+    return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(_links_between, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of `docs`: its id, `n_shingles`, `component_id` (smallest id in its group) and `kept` (it is that id).
 
@@ -160,6 +226,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = links.union(found)
         roots = connected(links)
         turn += 1
+    missed = links_left(members, roots, sets).checkpoint()
+    if not missed.isEmpty():
+        roots = connected(links.union(missed))
 
     groups = classes.join(roots.withColumnRenamed("node", "doc"), "doc", "left").select(
         *same_set, F.coalesce("root", "doc").alias("component_id"))

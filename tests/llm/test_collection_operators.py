@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import corpus_pipeline
+import numpy as np
 import pytest
 
 from fleetlens.llm import decontaminate, mixing, near_dups, url_filter
@@ -49,6 +50,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dups.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_left_beside_a_large_group(spark):
+    # Invented documents that share one bucket: a large group, and two that are near each other only.
+    sets = {k: [*range(100, 120), k] for k in range(40)} | {k: [*range(100, 108), k] for k in (50, 51)}
+    members = spark.createDataFrame([(k, 1, len(s), 42) for k, s in sets.items()], "doc long, bucket long, n_shingles long, count long")
+    roots = spark.createDataFrame([(k, 0) for k in range(40)], "node long, root long")
+    held = spark.createDataFrame([(k, np.array(s, np.uint64).tobytes()) for k, s in sets.items()], "doc long, set binary")
+    links = near_dups.links_left(members, roots, held).collect()
+    assert {frozenset(link) for link in links} == {frozenset((50, 51))}
+
+
 def test_connected_follows_long_chains(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, 200), (200, 150), (7, 7)]
     roots = dict(near_dups.connected(spark.createDataFrame(edges, "a long, b long")).collect())
