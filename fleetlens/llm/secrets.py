@@ -3,7 +3,8 @@
 Patterns catch assignments (`token = "..."`), cloud access keys and long hexadecimal strings. Beyond them, a
 byte-pair vocabulary needs few tokens for words and names but about one per two characters for random strings, so a
 long run of key characters with few characters per token is reported as `random`. Digests and identifiers of known
-shape (UUIDs, subresource hashes, long numbers), links and anything a pattern already covers are left out.
+shape (UUIDs, subresource hashes, long numbers) and anything a pattern already covers are left out, and so are the
+scheme, host and path of a link. Its user part, query and fragment can hold keys and are tested value by value.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
+LINK = re.compile(
+    r"""(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*://)(?P<user>[^\s/?#@"'<>]*@)?(?P<path>[^\s?#"'<>,;|\\^`(){}\[\]]*)"""
+    r"""(?P<query>[?#][^\s"'<>,;|\\^`(){}\[\]]*)?""")
+VALUE_RUN = re.compile(r"[A-Za-z0-9+/_%-]+=*")
 KNOWN_SHAPE = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(sha1|sha256|sha384|sha512|md5)[-_=][A-Za-z0-9+/=]+|[0-9-]+")
 
@@ -40,6 +45,18 @@ def looks_random(run: str, encoding: tiktoken.Encoding) -> bool:
     return len(run) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(run))
 
 
+def key_runs(text: str, start: int, end: int) -> Iterator[re.Match[str]]:
+    """Runs of key characters in a part of a text, without the scheme, host and path of links."""
+    if "://" in text[start:end]:
+        for link in LINK.finditer(text, start, end):
+            yield from KEY_RUN.finditer(text, start, link.start())
+            for part in ("user", "query"):
+                if link[part]:
+                    yield from VALUE_RUN.finditer(text, *link.span(part))
+            start = link.end()
+    yield from KEY_RUN.finditer(text, start, end)
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """`(start, index in KINDS, end)` of every secret in a text, in order."""
     found = []
@@ -55,9 +72,7 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
         end = start + len(word)
         hexes = [(m.start(), 2, m.end()) for m in HEX.finditer(text, start, end)]
         found += hexes
-        if "://" in word:
-            continue
-        for m in KEY_RUN.finditer(text, start, end):
+        for m in key_runs(text, start, end):
             if m.end() - m.start() >= MIN_RUN and looks_random(m[0], encoding) \
                     and not any(a < m.end() and m.start() < b for a, _, b in known + hexes):
                 found.append((m.start(), 3, m.end()))
