@@ -11,10 +11,14 @@
    provided that half of the window's words occur in the item at all.
 4. A candidate is confirmed on the words themselves: the longest common subsequence of the benchmark item and the text
    around the window covers `MIN_COVERED` of the item, or `MIN_PARTLY` of it when the item's answer stands there too.
+5. Items of fewer than `SHORT` words would drown in the other text of a window. They are looked up by their longest
+   words instead, so many of them that a text with enough of the item must hold one, and confirmed in the same way on
+   as much text as the item is long. Half of an item of less than `STRIDE` words proves nothing, even with its answer.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +37,7 @@ DIMENSIONS = 40
 MIN_COSINE = 0.7
 MIN_COVERED, MIN_PARTLY = 0.75, 0.5
 MAX_BENCHMARK_WORDS = 2_000_000
+SHORT = WINDOW
 
 _EDGES = re.compile(r"^\W+|\W+$")
 
@@ -157,6 +162,34 @@ def confirms(item: list[str], answer: list[str], around: list[str]) -> float:
     return share if share >= MIN_COVERED or (share >= MIN_PARTLY and answered) else 0.0
 
 
+def short_item_index(items: list[tuple[int, list[str], list[str]]]) -> dict[str, list[tuple[int, int]]]:
+    """The words to look short items up by: word -> `(index of the item, the word's place in it)`."""
+    index: dict[str, list[tuple[int, int]]] = {}
+    for k, (_, words, answer) in enumerate(items):
+        n = len(words)
+        if n < SHORT:
+            needed = math.ceil((MIN_PARTLY if answer and n >= STRIDE else MIN_COVERED) * n)
+            for place in sorted(range(n), key=lambda j: -len(words[j]))[:n - needed + 1]:
+                index.setdefault(words[place], []).append((k, place))
+    return index
+
+
+def short_items_in(text: list[str], items: list[tuple[int, list[str], list[str]]],
+                   index: dict[str, list[tuple[int, int]]]) -> dict[int, float]:
+    """Index of every short item that stands in a text's plain words, and the share of it that does."""
+    best: dict[int, float] = {}
+    for at, word in enumerate(text):
+        for k, place in index.get(word, ()):
+            _, words, answer = items[k]
+            n = len(words)
+            around = text[max(0, at - place - n // 4): at - place + n + n // 4]
+            if best.get(k, 0.0) < 1 and 2 * len(set(words).intersection(around)) >= len(set(words)):
+                share = confirms(words, answer if n >= STRIDE else [], around)
+                if share > best.get(k, 0.0):
+                    best[k] = share
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """`(doc_id, item_id, share)` for every document that holds a benchmark item, `share` of whose words stand there.
@@ -187,15 +220,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             rows.append(np.full(int(whole.sum()), k))
     holds[:, TERMS] = False
     sentences = [re.split(r"(?<=[.!?])\s+", text.strip()) for _, text in items]
+    spelled = [(item, plain_words(text), plain_words(s[-1]) if len(s) > 1 else [])
+               for (item, text), s in zip(items, sentences)]
     shared = docs.sparkSession.sparkContext.broadcast((
-        space, holds, np.concatenate(rows), np.ascontiguousarray(np.concatenate(vectors).T),
-        [(item, plain_words(text), plain_words(s[-1]) if len(s) > 1 else [])
-         for (item, text), s in zip(items, sentences)]))
+        space, holds, np.concatenate(rows), np.ascontiguousarray(np.concatenate(vectors).T), spelled,
+        short_item_index(spelled)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, holds, item_of, targets, items = shared.value
+        space, holds, item_of, targets, items, index = shared.value
         for batch in batches:
             ids, found_items, shares = [], [], []
+            short = [short_items_in(plain_words(text.as_py() or ""), items, index) if index else {}
+                     for text in batch.column(1)]
             for row, end, data, offsets in text_pieces(batch.column(1)):
                 windows, terms, owner, place = space.project(data, offsets)
                 hits: dict[tuple[int, int], list[int]] = {}
@@ -208,14 +244,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     enough = 2 * shared_words >= (terms[at] < TERMS).sum(axis=1)
                     for w, i in set(zip(at[enough].tolist(), item[enough].tolist())):
                         hits.setdefault((int(owner[w]), i), []).append(int(place[w]))
+                for k in range(end - row):
+                    for item in short[row + k]:
+                        hits.setdefault((k, item), [])
                 split: dict[int, list[str]] = {}
                 for (k, item), places in hits.items():
                     if k not in split:
                         split[k] = batch.column(1)[row + k].as_py().split()
                     name, words, answer = items[item]
                     reach = 2 * len(words) + WINDOW
-                    best = max(confirms(words, answer, plain_words(" ".join(split[k][max(0, p - reach): p + reach])))
-                               for p in sorted({p - p % max(reach // 2, 1) for p in places}))
+                    best = max((confirms(words, answer, plain_words(" ".join(split[k][max(0, p - reach): p + reach])))
+                                for p in sorted({p - p % max(reach // 2, 1) for p in places})), default=0.0)
+                    best = max(best, short[row + k].get(item, 0.0))
                     if best:
                         ids.append(batch.column(0)[row + k].as_py())
                         found_items.append(name)
