@@ -39,6 +39,7 @@ MIN_COVERED, MIN_PARTLY = 0.75, 0.5
 MAX_BENCHMARK_WORDS = 2_000_000
 SHORT = WINDOW
 
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -207,7 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows, vectors = [], []
     holds = np.zeros((len(items), TERMS + 1), bool)
     for k, (_, text) in enumerate(items):
-        words = text.split()
+        words = _WORD.findall(text)
         shifted = pa.array([" ".join(words[s:]) for s in range(0, min(STRIDE, len(words)), ITEM_STRIDE)],
                            pa.string())
         for _, _, data, offsets in text_pieces(shifted):
@@ -250,7 +251,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 split: dict[int, list[str]] = {}
                 for (k, item), places in hits.items():
                     if k not in split:
-                        split[k] = batch.column(1)[row + k].as_py().split()
+                        split[k] = _WORD.findall(batch.column(1)[row + k].as_py())
                     name, words, answer = items[item]
                     reach = 2 * len(words) + WINDOW
                     best = max((confirms(words, answer, plain_words(" ".join(split[k][max(0, p - reach): p + reach])))
