@@ -20,9 +20,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language, such as those without a letter."""
+    """Drop documents without a letter and those in a language that no document is labelled with."""
     predicted = language_id.predict_languages(docs, language_id.learn_filters(docs))
-    return _without(docs, predicted.where(F.col("lang_pred") == language_id.UNKNOWN))
+    return _without(docs, predicted.where(
+        (F.col("lang_pred") == language_id.UNKNOWN) | (F.col("share") < language_id.MIN_SHARE)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

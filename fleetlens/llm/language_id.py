@@ -29,6 +29,9 @@ MAX_DOCS_PER_LANGUAGE = 4000
 GRAMS_PER_LANGUAGE = 60_000
 MIN_RELATIVE_RATE = 0.5
 UNKNOWN = "und"
+#: Labelled texts kept from learning, and cuts of 2 to 20 words from them, have shares of 0.5 and more in all but about
+#: one of a thousand; texts in other languages stay below 0.2. Fewer n-grams than `MIN_GRAMS` tell nothing.
+MIN_SHARE, MIN_GRAMS = 0.3, 8
 
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.full(256, 32, np.uint8)
@@ -68,8 +71,8 @@ class LanguageFilters:
         places = _places(codes)
         return self.masks[places[0]] & self.masks[places[1]] & self.masks[places[2]]
 
-    def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text and language, the corrected share of n-grams that the language contains."""
+    def shares(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and language, the corrected share of n-grams that the language contains; per text, its n-grams."""
         codes, firsts = _grams(data, offsets)
         found = self.containing(codes)
         sizes = np.maximum(np.diff(firsts), 1)
@@ -77,7 +80,7 @@ class LanguageFilters:
         for k, false_rate in enumerate(self.false_rates):
             hits = np.concatenate([[0], np.cumsum((found >> np.uint64(k)) & np.uint64(1), dtype=np.int64)])
             out[:, k] = (np.diff(hits[firsts]) / sizes - false_rate) / max(1 - false_rate, 1e-9)
-        return np.clip(out, 0, 1)
+        return np.clip(out, 0, 1), np.diff(firsts)
 
 
 def _places(codes: np.ndarray) -> list[np.ndarray]:
@@ -134,7 +137,11 @@ def learn_filters(labelled: DataFrame, lang_col: str = "lang", text_col: str = "
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """Per row: its id, `lang_pred` and `score`, the winner's part of all languages' corrected shares.
+    """Per row: its id, `lang_pred`, `score` and `share`.
+
+    `share` is the corrected share of the text's n-grams that the winning language contains, and `score` its part of
+    all languages' shares. A share below `MIN_SHARE` speaks for a language that was not learned; it is null for texts of
+    fewer than `MIN_GRAMS` n-grams and for `und`.
 
     Null texts and texts without a letter are `und` with score 0. Ties go to the language that sorts first, and a
     text with letters but no known n-gram gets that language too, with score 0. Without any learned language all rows
@@ -145,24 +152,27 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            names, scores = [], []
+            names, scores, won = [], [], []
             for row, end, data, offsets in text_pieces(batch.column(1)):
-                shares = model.shares(data, offsets) if model.languages else None
+                shares, sizes = model.shares(data, offsets) if model.languages else (None, None)
                 for k, text in enumerate(batch.column(1)[row:end]):
                     if shares is None or not _LETTER.search(text.as_py() or ""):
                         names.append(UNKNOWN)
                         scores.append(0.0)
+                        won.append(None)
                     else:
                         best = int(shares[k].argmax())
                         total = shares[k].sum()
                         names.append(model.languages[best])
                         scores.append(float(shares[k][best] / total) if total else 0.0)
+                        won.append(float(shares[k][best]) if sizes[k] >= MIN_GRAMS else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=["id", "lang_pred", "score"])
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                 pa.array(won, pa.float64())],
+                names=["id", "lang_pred", "score", "share"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        predict, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+        predict, "id long, lang_pred string, score double, share double").withColumnRenamed("id", id_col)
 
 
 def is_held_out(id_col: str = "doc_id") -> F.Column:
