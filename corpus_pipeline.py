@@ -27,8 +27,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return _without(docs, near_dups.near_duplicates(docs).where(~F.col("kept")))
+    """Keep the document with the smallest id of every group of near duplicates, and repeated rows once.
+
+    Rows are repeated if both id and text are equal. Rows without an id belong to no group; one of each text stays.
+    """
+    kept = _without(docs, near_dups.near_duplicates(docs).where(~F.col("kept")))
+    return kept.withColumn("_digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_unlabelled_languages_are_dropped(spark, data_dir):
     assert not ids & {-1, -2, -3}
     given = {r.doc_id for r in docs.union(short).collect()}
     assert len(given - ids) <= 0.002 * len(given)
+
+
+def test_repeated_rows_stay_once(spark):
+    # Made-up rows: a document delivered twice, and two texts without an id, one of them twice.
+    rows = [(1, "a document that was delivered twice"), (2, "another document with its own words")]
+    rows += [rows[0], (None, "a text without an id"), (None, "a text without an id"), (None, "one more"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted({str(r) for r in docs.collect()})
