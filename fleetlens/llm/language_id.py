@@ -31,7 +31,7 @@ MIN_RELATIVE_RATE = 0.5
 UNKNOWN = "und"
 #: Labelled texts kept from learning, and cuts of 2 to 20 words from them, have shares of 0.5 and more in all but about
 #: one of a thousand; texts in other languages stay below 0.2. Fewer n-grams than `MIN_GRAMS` tell nothing.
-MIN_SHARE, MIN_GRAMS = 0.3, 8
+MIN_SHARE, MIN_GRAMS = 0.2, 8
 
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.full(256, 32, np.uint8)
