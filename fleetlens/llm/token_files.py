@@ -27,8 +27,8 @@ from fleetlens.llm.vocabulary import vocabulary_file
 END_ID = 2
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX = 1000
-#: How many pieces a Python worker remembers before it starts anew; this bounds memory, not results.
-MAX_PIECES = 1_000_000
+#: How many words and pieces a Python worker remembers before it starts anew; this bounds memory, not results.
+MAX_KNOWN = 600_000
 
 
 @lru_cache(maxsize=2)
@@ -39,7 +39,7 @@ def _tokenizer(name: str) -> Tokenizer:
 def piece_pattern(name: str) -> regex.Pattern | None:
     """How a tokenizer cuts small-letter text into pieces that it encodes one by one, if it does and drops the space.
 
-    None for any other tokenizer, such as one that keeps white space or looks across it.
+    None for any other tokenizer, such as one whose pieces hold white space.
     """
     with open(vocabulary_file(name), encoding="utf-8") as lines:
         spec = json.load(lines)
@@ -48,51 +48,62 @@ def piece_pattern(name: str) -> regex.Pattern | None:
     if [step["type"] for step in steps] != ["NFC", "Replace", "Lowercase"] or spec.get("post_processor") \
             or (cut.get("type"), cut.get("behavior"), cut.get("invert")) != ("Split", "Removed", True):
         return None
-    return regex.compile(cut["pattern"]["Regex"])
+    pattern = regex.compile(cut["pattern"]["Regex"])
+    pieces = pattern.findall(" a 1 ! 's \n a\t1\r!\u00a0'")
+    return None if any(c.isspace() for piece in pieces for c in piece) else pattern
 
 
 @lru_cache(maxsize=1)
-def uncuttable() -> regex.Pattern:
-    """Finds what makes a text unfit for cutting here; such a text goes to the tokenizer whole.
+def uncuttable() -> frozenset[str]:
+    """Characters that make a text unfit for cutting here; such a text goes to the tokenizer whole.
 
-    Special tokens are found before pieces are cut, capital dotted I gains a mark that other marks may pass, the
-    separators 1C to 1F end a word for Python alone, and letters and digits that are newer than Python's own tables may
-    be signs to the tokenizer.
+    Capital dotted I gains a mark that other marks may pass, the separators 1C to 1F end a word for Python alone, and
+    letters and digits that are newer than Python's own tables may be signs to the tokenizer.
     """
     letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x80, sys.maxunicode + 1))))
-    newer = "".join(c for c in letters if unicodedata.category(c) == "Cn")
-    return regex.compile(f"<\\||[İ\x1c-\x1f{newer}]")
+    return frozenset("İ\x1c\x1d\x1e\x1f").union(c for c in letters if unicodedata.category(c) == "Cn")
 
 
 class PieceEncoder:
-    """Encodes whole texts. The pieces that texts consist of are encoded once and kept."""
+    """Encodes whole texts. The words that texts consist of, and the pieces of words, are encoded once and kept."""
 
     def __init__(self, name: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"    # a task has one core; more threads only cost time
         self.tokenizer = _tokenizer(name)
         self.pattern = piece_pattern(name)
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _cut(self, text: str) -> list[str]:
-        """The text's pieces in small letters; sigma is always the same one, wherever it stands in a word."""
-        if not unicodedata.is_normalized("NFC", text) or uncuttable().search(text):
-            return [text]
-        return self.pattern.findall(text.replace("Σ", "σ").lower())
+    def _learn(self, words: set[str]) -> None:
+        """Encode the pieces of new words."""
+        for known in (self.words, self.pieces):
+            if len(known) > MAX_KNOWN:
+                known.clear()
+        words -= self.words.keys()
+        cut = {word: self.pattern.findall(word) for word in words}
+        new = list(set().union(*cut.values()) - self.pieces.keys())
+        self.pieces.update(zip(new, self._plain(new)))
+        self.words.update((word, b"".join(map(self.pieces.__getitem__, own))) for word, own in cut.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers, without special tokens around them."""
-        if self.pattern is None:
-            return self._plain(texts)
-        cut = [self._cut(text) for text in texts]
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
-        new = list(set().union(*cut) - self.pieces.keys())
-        self.pieces.update(zip(new, self._plain(new)))
-        return [b"".join(map(self.pieces.__getitem__, own)) for own in cut]
+        """The ids of each text as 32-bit integers, without special tokens around them.
+
+        Texts are cut in small letters; sigma is always the same one, wherever it stands in a word. Special tokens are
+        found before words are cut, so a text with the start of one is encoded whole.
+        """
+        rare = uncuttable()
+        whole = [k for k, text in enumerate(texts) if self.pattern is None or "<|" in text
+                 or not unicodedata.is_normalized("NFC", text) or not rare.isdisjoint(text)]
+        out = dict(zip(whole, self._plain([texts[k] for k in whole])))
+        cut = {k: text.replace("Σ", "σ").lower().split() for k, text in enumerate(texts) if k not in out}
+        self._learn(set().union(*cut.values()))
+        for k, words in cut.items():
+            out[k] = b"".join(map(self.words.__getitem__, words))
+        return [out[k] for k in range(len(texts))]
 
 
 @lru_cache(maxsize=2)
