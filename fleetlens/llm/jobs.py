@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
-    decontaminate, language_id, line_rules, mixing, near_dups, secrets, token_counts, token_files, toxicity, url_filter)
+    collocations, decontaminate, language_id, line_rules, mixing, near_dups, repeated_passages, secrets, token_counts,
+    token_files, toxicity, url_filter)
 from fleetlens.session import work_dir
 
 
@@ -83,3 +84,14 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it stands there."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with how many words an earlier document already has, and a digest of the text without them."""
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two to four words that occur together far more often than apart."""
+    return collocations.collocations(_table(spark, folder, "documents"))

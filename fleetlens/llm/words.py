@@ -76,9 +76,13 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte positions where words start and end, and the index of each row's first word (plus the word count)."""
-    inside = ~IS_SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                outside: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte positions where words start and end, and the index of each row's first word (plus the word count).
+
+    `outside` says for each of the 256 bytes whether it stands between words.
+    """
+    inside = ~outside[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -113,6 +117,17 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hashes of all runs of `size` consecutive words, from one running sum whatever the size."""
+    n = len(words) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _POWERS.upto(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n])
+
+
 def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     """Per row, the sorted distinct hashes of its runs of `size` lower-cased words.
 
