@@ -64,13 +64,32 @@ def uncuttable() -> frozenset[str]:
     return frozenset("İ\x1c\x1d\x1e\x1f").union(c for c in letters if unicodedata.category(c) == "Cn")
 
 
+def may_be_cut(text: str) -> bool:
+    """Whether a text's words can be encoded one by one."""
+    if text.isascii():
+        return not any(sign in text for sign in ("<|", "\x1c", "\x1d", "\x1e", "\x1f"))
+    return "<|" not in text and unicodedata.is_normalized("NFC", text) and uncuttable().isdisjoint(text)
+
+
+@lru_cache(maxsize=2)
+def _ends_word(name: str) -> np.ndarray:
+    """Per token id: whether it ends a piece, by the suffix that the vocabulary marks such tokens with."""
+    with open(vocabulary_file(name), encoding="utf-8") as lines:
+        model = json.load(lines)["model"]
+    out = np.zeros(max(model["vocab"].values()) + 1, bool)
+    if model.get("end_of_word_suffix"):
+        out[[k for token, k in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+    return out
+
+
 class PieceEncoder:
     """Encodes whole texts. The words that texts consist of, and the pieces of words, are encoded once and kept."""
 
     def __init__(self, name: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"    # a task has one core; more threads only cost time
         self.tokenizer = _tokenizer(name)
-        self.pattern = piece_pattern(name)
+        self.pattern = piece_pattern(name) if _ends_word(name).any() else None
+        self.ends_word = _ends_word(name)
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -79,14 +98,18 @@ class PieceEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode the pieces of new words."""
+        """Encode the pieces of new words, many at a time: in what comes back, every piece has one token that ends it."""
         for known in (self.words, self.pieces):
             if len(known) > MAX_KNOWN:
                 known.clear()
-        words -= self.words.keys()
-        cut = {word: self.pattern.findall(word) for word in words}
-        new = list(set().union(*cut.values()) - self.pieces.keys())
-        self.pieces.update(zip(new, self._plain(new)))
+        cut = {word: self.pattern.findall(word) for word in words if word not in self.words}
+        new = [piece for piece in set().union(*cut.values()) if piece not in self.pieces]
+        for first in range(0, len(new), 200):
+            some = new[first: first + 200]
+            ids = self._plain([" ".join(some)])[0]
+            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<i4")]) + 1)
+            starts = [0, *ends[:-1].tolist()]
+            self.pieces.update((piece, ids[a:b]) for piece, a, b in zip(some, starts, ends.tolist(), strict=True))
         self.words.update((word, b"".join(map(self.pieces.__getitem__, own))) for word, own in cut.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -95,9 +118,7 @@ class PieceEncoder:
         Texts are cut in small letters; sigma is always the same one, wherever it stands in a word. Special tokens are
         found before words are cut, so a text with the start of one is encoded whole.
         """
-        rare = uncuttable()
-        whole = [k for k, text in enumerate(texts) if self.pattern is None or "<|" in text
-                 or not unicodedata.is_normalized("NFC", text) or not rare.isdisjoint(text)]
+        whole = [k for k, text in enumerate(texts) if self.pattern is None or not may_be_cut(text)]
         out = dict(zip(whole, self._plain([texts[k] for k in whole])))
         cut = {k: text.replace("Σ", "σ").lower().split() for k, text in enumerate(texts) if k not in out}
         self._learn(set().union(*cut.values()))
@@ -115,8 +136,8 @@ def piece_encoder(name: str) -> PieceEncoder:
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, end = piece_encoder(tokenizer), np.array([end_id], "<i4").tobytes()
     for batch in batches:
-        for first in range(0, len(batch), 256):
-            part = batch.slice(first, 256)
+        for first in range(0, len(batch), 1024):
+            part = batch.slice(first, 1024)
             ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
             ends = np.cumsum([0, *(len(own) // 4 + 1 for own in ids)], dtype=np.int32)
             flat = np.frombuffer(b"".join(own + end for own in ids), "<i4")
