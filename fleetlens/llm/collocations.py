@@ -11,7 +11,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -72,30 +73,40 @@ def _frequent(texts: DataFrame, least: int, words: Broadcast | None = None) -> D
         F.col("n") >= least).select("hash")
 
 
-def _range_of(lang: str, phrase: Sequence[str], ranges: int) -> int:
-    return zlib.crc32(" ".join((lang, *phrase[:2])).encode()) % ranges
+def _range_of(lang: str, phrase: Sequence[bytes], ranges: int) -> int:
+    return zlib.crc32(b" ".join((lang.encode(), *phrase[:2]))) % ranges
 
 
-def _shard(batch: pa.RecordBatch, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[str, tuple[str, ...], int]]:
-    """All phrases of a batch that pass both filters, with their language and count."""
-    spelled, keys, places = [], [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int64)]
+def _shard(batch: pa.RecordBatch, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[str, tuple[bytes, ...], int]]:
+    """All phrases of a batch that pass both filters, with their language and count; the empty phrase counts all words."""
+    spelled, found = [], [np.zeros((3, 0), np.uint64)]      # per distinct phrase of a part: hash, count, where it stands
+    n_words = np.zeros(len(batch), np.int64)
     for data, starts, ends, owner, hashes, joined in _words(batch):
+        n_words += np.bincount(owner, minlength=len(batch))
         usable = may_hold(words, hashes)
         follows = joined & usable & np.roll(usable, -1)
         follows[follows] = may_hold(pairs, _pairs(hashes)[follows])
         key = hashes
         for length in range(1, LONGEST + 1):
             at = np.flatnonzero(usable)
-            keys.append(key[at])
-            places.append(np.column_stack([np.full(len(at), len(spelled)), at, np.full(len(at), length)]))
+            own, first, n = np.unique(key[at], return_index=True, return_counts=True)
+            found.append(np.stack([own, n.astype(np.uint64), (len(spelled) << 40 | at[first] << 4 | length).astype(np.uint64)]))
             usable = follows & np.roll(usable, -1)
             key = mix(key * np.uint64(3) + np.roll(hashes, -length))
-        spelled.append((data.tobytes(), starts, ends, owner))
-    _, first, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-    for (part, at, length), n in zip(np.concatenate(places)[first].tolist(), counts.tolist()):
-        text, starts, ends, owner = spelled[part]
-        yield batch.column(0)[int(owner[at])].as_py(), tuple(
-            text[starts[k]: ends[k]].lower().decode() for k in range(at, at + length)), n
+        spelled.append((memoryview(data), starts.astype(np.int32), ends.astype(np.int32), owner.astype(np.int32)))
+    keys, counts, places = np.concatenate(found, axis=1)
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    sums = np.add.reduceat(counts[order], first).tolist() if len(first) else []
+    langs = batch.column(0).to_pylist()
+    for place, n in zip(places[order[first]].tolist(), sums):
+        text, starts, ends, owner = spelled[place >> 40]
+        at = place >> 4 & (1 << 36) - 1
+        phrase = bytes(text[starts[at]: ends[at + (place & 15) - 1]]).lower().split()
+        yield langs[owner[at]], tuple(phrase), n
+    for lang, n in zip(langs, n_words.tolist()):
+        if n:
+            yield lang, (), n
 
 
 def phrase_automata(texts: DataFrame, least: int = LEAST) -> DataFrame:
@@ -107,10 +118,10 @@ def phrase_automata(texts: DataFrame, least: int = LEAST) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: dict[tuple[str, int], list] = {}
+            parts: dict[tuple[str, int], Counter] = defaultdict(Counter)
             for lang, phrase, n in _shard(batch, words.value, pairs.value):
-                parts.setdefault((lang, _range_of(lang, phrase, ranges)), []).append((phrase, n))
-            rows = [(*key, CountAutomaton(sorted(items)).to_bytes()) for key, items in parts.items()]
+                parts[lang, _range_of(lang, phrase, ranges)][phrase] += n
+            rows = [(*key, CountAutomaton(sorted(counts.items())).to_bytes()) for key, counts in parts.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(
                     zip(*rows) if rows else ((), (), ()), (pa.string(), pa.int64(), pa.binary()))],
@@ -125,13 +136,21 @@ def phrase_automata(texts: DataFrame, least: int = LEAST) -> DataFrame:
         "ranges", F.lit(ranges))
 
 
+def _spelled(phrases: Iterable[tuple[bytes, ...]]) -> pa.Array:
+    return pa.array([[word.decode() for word in phrase] for phrase in phrases], pa.list_(pa.string()))
+
+
+def _as_bytes(phrases: pa.Array | pa.ChunkedArray) -> Iterator[tuple[bytes, ...]]:
+    return (tuple(word.encode() for word in phrase) for phrase in phrases.to_pylist())
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, data in zip(batch.column(0), batch.column(1)):
             items = list(CountAutomaton.from_bytes(data.as_py()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang.as_py()] * len(items), pa.string()),
-                 pa.array([list(phrase) for phrase, _ in items], pa.list_(pa.string())),
+                 _spelled(phrase for phrase, _ in items),
                  pa.array([n for _, n in items], pa.int64())], names=["lang", "words", "n"])
 
 
@@ -139,14 +158,15 @@ def _part_counts(automata: DataFrame, parts: DataFrame, ranges: int) -> DataFram
     """`(lang, words, n)` of distinct `parts`, looked up range by range."""
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = [_range_of(lang, words, ranges) for lang, words in zip(*(c.to_pylist() for c in batch.columns))]
+            place = [_range_of(lang, words, ranges)
+                     for lang, words in zip(batch.column(0).to_pylist(), _as_bytes(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place, pa.int64())], names=["lang", "words", "range"])
 
     def look_up(key: tuple[pa.Scalar, ...], stored: pa.Table, wanted: pa.Table) -> pa.Table:
-        asked = CountAutomaton((words, 0) for words in sorted(map(tuple, wanted["words"].to_pylist())))
+        asked = CountAutomaton((words, 0) for words in sorted(_as_bytes(wanted["words"])))
         found = [item for data in stored["automaton"] for item in CountAutomaton.from_bytes(data.as_py()).compose(asked)]
         return pa.table({"lang": pa.array([key[0].as_py()] * len(found), pa.string()),
-                         "words": pa.array([list(words) for words, _ in found], pa.list_(pa.string())),
+                         "words": _spelled(words for words, _ in found),
                          "n": pa.array([n for _, n in found], pa.int64())})
 
     asked = parts.mapInArrow(placed, "lang string, words array<string>, range long")
@@ -166,8 +186,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, lang_col:
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     automata = phrase_automata(texts, least).checkpoint()
     ranges = (automata.select("ranges").first() or [1])[0]
-    counts = automata.select("lang", "automaton").mapInArrow(
-        _listed, "lang string, words array<string>, n long").where("size(words) > 1").checkpoint()
+    listed = automata.select("lang", "automaton").mapInArrow(
+        _listed, "lang string, words array<string>, n long").where("size(words) <> 1").checkpoint()
+    counts, totals = listed.where("size(words) > 1"), listed.where("size(words) = 0").select("lang", "n")
 
     cuts = counts.select("lang", "words", F.col("n").alias("a"), F.explode(
         F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).withColumns({
@@ -189,12 +210,6 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, lang_col:
 
     order = [F.desc("score"), F.desc("a"), F.col("phrase")]
     salted = top_k(whole.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(ranges))), ["lang", "salt"], order, top)
-    totals = word_totals(texts)
     return top_k(salted, ["lang"], order, top, "rank").join(F.broadcast(totals), "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
-
-def word_totals(texts: DataFrame) -> DataFrame:
-    """`(lang, n)`: how many words the texts of each language have."""
-    words = F.regexp_count("text", F.lit(r"[^ \t.,;:!?\n\x0B\f\r]+"))
-    return texts.groupBy("lang").agg(F.sum(words).cast("long").alias("n"))

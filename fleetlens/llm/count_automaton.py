@@ -12,14 +12,14 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-Phrase = tuple[str, ...]
+Phrase = tuple[str, ...] | tuple[bytes, ...]
 
 
 class CountAutomaton:
     """Built in one pass over sorted `(phrase, count)` pairs."""
 
     def __init__(self, items: Iterable[tuple[Phrase, int]] = ()) -> None:
-        self.arcs: list[dict[str, int]] = []      # per state: word -> next state, in sorted order
+        self.arcs: list[dict[str | bytes, int]] = []      # per state: word -> next state, in sorted order
         self.accepts: list[bool] = []
         self.sizes: list[int] = []                # per state: how many phrases lead on from here, its own end included
         self.counts: list[int] = []
