@@ -2,7 +2,7 @@
 
 1. A phrase that occurs `LEAST` times consists of words and of pairs of words that do. One pass counts the words of all
    texts, a second one the pairs of frequent words. Both go into bit filters, which spare the third pass most phrases.
-2. The third pass counts the remaining phrases of up to `LONGEST` words. Each batch of texts is a shard: its sorted phrases
+2. The third pass counts the remaining phrases of up to `LONGEST` words. Every few megabytes of text are a shard: its sorted phrases
    become one automaton per range of beginnings (the first two words), and Spark unites the shards range by range.
 3. To score a phrase, it is cut in two at every place. The counts of the parts come from composing the automaton of their
    range with one of the parts asked for.
@@ -13,9 +13,11 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from fleetlens.llm.words import mix, text_pieces, word_bounds, word_hashes
 LEAST, LONGEST, TOP = 30, 4, 2000
 MIN_INSIDE = 80                     # per cent of a phrase's occurrences inside a longer one that make it a mere part
 SCALE = 2_000_000
-RANGE_BYTES = 16 << 20              # bytes of text per range of beginnings
+SHARD_BYTES, RANGE_BYTES = 4 << 20, 4 << 20     # bytes of text per automaton, and per range of beginnings
 
 _IS_BREAK = np.zeros(256, bool)     # no phrase crosses these
 _IS_BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -73,6 +75,13 @@ def _frequent(texts: DataFrame, least: int, words: Broadcast | None = None) -> D
         F.col("n") >= least).select("hash")
 
 
+def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about `SHARD_BYTES` of text each."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64))
+    borders = [0, *(np.flatnonzero(np.diff(ends // SHARD_BYTES)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in pairwise(borders))
+
+
 def _range_of(lang: str, phrase: Sequence[bytes], ranges: int) -> int:
     return zlib.crc32(b" ".join((lang.encode(), *phrase[:2]))) % ranges
 
@@ -117,7 +126,7 @@ def phrase_automata(texts: DataFrame, least: int = LEAST) -> DataFrame:
     ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_shards, batches)):
             parts: dict[tuple[str, int], Counter] = defaultdict(Counter)
             for lang, phrase, n in _shard(batch, words.value, pairs.value):
                 parts[lang, _range_of(lang, phrase, ranges)][phrase] += n
