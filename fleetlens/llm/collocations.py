@@ -1,9 +1,10 @@
 """Phrases whose words belong together, counted by weighted acyclic automata.
 
-1. A phrase that occurs `LEAST` times consists of words and of pairs of words that do. One pass counts the words of all
-   texts, a second one the pairs of frequent words. Both go into bit filters, which spare the third pass most phrases.
-2. The third pass counts the remaining phrases of up to `LONGEST` words. Every few megabytes of text are a shard: its sorted phrases
-   become one automaton per range of beginnings (the first two words), and Spark unites the shards range by range.
+1. A phrase that occurs `LEAST` times consists of shorter ones that do. One pass counts the words of all texts, the next
+   one the pairs of frequent words, then triples of frequent pairs. They go into bit filters, which spare the last pass
+   nearly all rare phrases.
+2. The last pass counts what remains, phrases of up to `LONGEST` words. Every few megabytes of text are a shard: its sorted
+   phrases become one automaton per range of beginnings (the first two words), and Spark unites the shards by range.
 3. To score a phrase, it is cut in two at every place. The counts of the parts come from composing the automaton of their
    range with one of the parts asked for.
 """
@@ -53,21 +54,29 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         yield data, starts, ends, owner, mix(word_hashes(data, starts, ends, lower=True) + langs[owner]), joined
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """The hash of each word and the one after it; the last word has none after it."""
-    return mix(hashes * np.uint64(3) + np.roll(hashes, -1))
+def _runs(hashes: np.ndarray, joined: np.ndarray, filters: Sequence[Broadcast],
+          longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two words and so on: their hashes by first word, and where those start that may be frequent.
+
+    The filter of a length holds its frequent phrases; a longer phrase may be frequent if all its parts may be.
+    """
+    key, usable = hashes, np.ones(len(hashes), bool)
+    for length in range(1, longest + 1):
+        if length <= len(filters):
+            usable[usable] = may_hold(filters[length - 1].value, key[usable])
+        yield key, np.flatnonzero(usable)
+        usable = usable & np.roll(usable, -1) & joined
+        key = mix(key * np.uint64(3) + np.roll(hashes, -length))
 
 
-def _frequent(texts: DataFrame, least: int, words: Broadcast | None = None) -> DataFrame:
-    """Hashes of all words that occur `least` times, or, given the filter of those words, of all pairs of them that do."""
+def _frequent(texts: DataFrame, least: int, filters: Sequence[Broadcast]) -> DataFrame:
+    """Hashes of the phrases that occur `least` times and have one word more than those of the last filter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
             for *_, hashes, joined in _words(batch):
-                if words is not None:
-                    frequent = may_hold(words.value, hashes)
-                    hashes = _pairs(hashes)[joined & frequent & np.roll(frequent, -1)]
-                found.append(hashes)
+                *_, (key, at) = _runs(hashes, joined, filters, len(filters) + 1)
+                found.append(key[at])
             hashes, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
@@ -86,22 +95,15 @@ def _range_of(lang: str, phrase: Sequence[bytes], ranges: int) -> int:
     return zlib.crc32(b" ".join((lang.encode(), *phrase[:2]))) % ranges
 
 
-def _shard(batch: pa.RecordBatch, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[str, tuple[bytes, ...], int]]:
-    """All phrases of a batch that pass both filters, with their language and count; the empty phrase counts all words."""
+def _shard(batch: pa.RecordBatch, filters: Sequence[Broadcast]) -> Iterator[tuple[str, tuple[bytes, ...], int]]:
+    """All phrases of a batch that pass the filters, with their language and count; the empty phrase counts all words."""
     spelled, found = [], [np.zeros((3, 0), np.uint64)]      # per distinct phrase of a part: hash, count, where it stands
     n_words = np.zeros(len(batch), np.int64)
     for data, starts, ends, owner, hashes, joined in _words(batch):
         n_words += np.bincount(owner, minlength=len(batch))
-        usable = may_hold(words, hashes)
-        follows = joined & usable & np.roll(usable, -1)
-        follows[follows] = may_hold(pairs, _pairs(hashes)[follows])
-        key = hashes
-        for length in range(1, LONGEST + 1):
-            at = np.flatnonzero(usable)
+        for length, (key, at) in enumerate(_runs(hashes, joined, filters, LONGEST), 1):
             own, first, n = np.unique(key[at], return_index=True, return_counts=True)
             found.append(np.stack([own, n.astype(np.uint64), (len(spelled) << 40 | at[first] << 4 | length).astype(np.uint64)]))
-            usable = follows & np.roll(usable, -1)
-            key = mix(key * np.uint64(3) + np.roll(hashes, -length))
         spelled.append((memoryview(data), starts.astype(np.int32), ends.astype(np.int32), owner.astype(np.int32)))
     keys, counts, places = np.concatenate(found, axis=1)
     order = np.argsort(keys)
@@ -121,14 +123,15 @@ def _shard(batch: pa.RecordBatch, words: np.ndarray, pairs: np.ndarray) -> Itera
 def phrase_automata(texts: DataFrame, least: int = LEAST) -> DataFrame:
     """`(lang, range, automaton)` with the counts of all phrases that occur `least` times; `texts` is `(lang, text)`."""
     context = texts.sparkSession.sparkContext
-    words = context.broadcast(build_filter(_frequent(texts, least)))
-    pairs = context.broadcast(build_filter(_frequent(texts, least, words)))
+    filters: list[Broadcast] = []
+    for _ in range(1, LONGEST):
+        filters.append(context.broadcast(build_filter(_frequent(texts, least, tuple(filters)))))
     ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(_shards, batches)):
             parts: dict[tuple[str, int], Counter] = defaultdict(Counter)
-            for lang, phrase, n in _shard(batch, words.value, pairs.value):
+            for lang, phrase, n in _shard(batch, filters):
                 parts[lang, _range_of(lang, phrase, ranges)][phrase] += n
             rows = [(*key, CountAutomaton(sorted(counts.items())).to_bytes()) for key, counts in parts.items()]
             yield pa.RecordBatch.from_arrays(
