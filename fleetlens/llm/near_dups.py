@@ -8,10 +8,8 @@ more; a group is everything reachable over links.
    (optimal densification), so each bin of two documents agrees with a probability equal to their similarity.
 2. Documents with equal sets are one class from here on. Each class enters one bucket per band of `ROWS` bins. At a
    similarity of 0.75 a pair misses all 32 buckets with a probability of five in a million.
-3. A bucket gives a star: edges from its centre to its other members, never all pairs. The first centres are the
-   members with the most company over all bands, which are the originals that copies derive from. Edges are
-   confirmed on full sets. Members that are still apart are compared again around other centres, until a whole
-   round joins nothing new.
+3. A bucket gives a star: edges from its centre to its other members, never all pairs. Centres are the members with the
+   most company over all bands, which are the originals that copies derive from. Edges are confirmed on full sets.
 4. What the stars missed is then looked for in full: in every bucket that still holds several groups, each document
    outside the bucket's largest group is compared with all members of the other groups. Any link between two groups
    has such a document at one end, so no pair that shares a bucket is left out. Both sides are cut into blocks of
@@ -189,7 +187,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole sequence as its only run. A row without an id belongs to no group: its component is null and it is kept.
     Repeated rows give repeated results. Other columns of `docs` are ignored.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     signed = source.mapInArrow(
         _signatures, "doc long, n_shingles long, low long, high long, keys array<long>").checkpoint()
@@ -205,30 +202,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _sets, "doc long, set binary").checkpoint()
 
     company = members.groupBy("doc").agg(F.sum("count").alias("rank"))
-    roots = spark.createDataFrame([], "node long, root long")
-    links = spark.createDataFrame([], "a long, b long")
-    turn = 0
-    while True:
-        placed = members.join(roots.withColumnRenamed("node", "doc"), "doc", "left").select(
-            "doc", "bucket", "n_shingles", F.coalesce("root", "doc").alias("root"))
-        if turn == 0:
-            placed = placed.join(company, "doc")
-        else:
-            placed = placed.withColumn("rank", F.xxhash64("doc", "bucket", F.lit(turn)))
-        centres = placed.groupBy("bucket").agg(F.max(F.struct("rank", "doc", "n_shingles", "root")).alias("centre"))
-        pairs = placed.join(centres, "bucket").where("root <> centre.root").where(
-            "100 * least(n_shingles, centre.n_shingles) >= 75 * greatest(n_shingles, centre.n_shingles)").select(
-            F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()
-        found = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
-            "a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long").checkpoint()
-        if turn and found.isEmpty():
-            break
-        links = links.union(found)
-        roots = connected(links)
-        turn += 1
+    placed = members.join(company, "doc")
+    centres = placed.groupBy("bucket").agg(F.max(F.struct("rank", "doc", "n_shingles")).alias("centre"))
+    pairs = placed.join(centres, "bucket").where("doc <> centre.doc").where(
+        "100 * least(n_shingles, centre.n_shingles) >= 75 * greatest(n_shingles, centre.n_shingles)").select(
+        F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()
+    roots = connected(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
+        "a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"))
     missed = links_left(members, roots, sets).checkpoint()
     if not missed.isEmpty():
-        roots = connected(links.union(missed))
+        ends = missed
+        for end in ("a", "b"):    # whole groups take part from here on, so only the missed links are walked
+            ends = ends.join(roots.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+        merged = connected(ends).toDF("root", "last")
+        roots = roots.join(merged, "root", "full").select(
+            F.coalesce("node", "root").alias("node"), F.coalesce("last", "root").alias("root")).checkpoint()
 
     groups = classes.join(roots.withColumnRenamed("node", "doc"), "doc", "left").select(
         *same_set, F.coalesce("root", "doc").alias("component_id"))
