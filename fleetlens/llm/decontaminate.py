@@ -23,6 +23,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -229,10 +230,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, holds, item_of, targets, items, index = shared.value
+        wanted = ahocorasick.Automaton()    # spares texts without any of the words the loop over all words
+        for word in index:
+            wanted.add_word(word, True)
+        wanted.make_automaton()
         for batch in batches:
             ids, found_items, shares = [], [], []
-            short = [short_items_in(plain_words(text.as_py() or ""), items, index) if index else {}
-                     for text in batch.column(1)]
+            short = [short_items_in(plain_words(text), items, index) if next(wanted.iter(text.lower()), None) else {}
+                     for text in batch.column(1).fill_null("").to_pylist()] if index else [{}] * len(batch)
             for row, end, data, offsets in text_pieces(batch.column(1)):
                 windows, terms, owner, place = space.project(data, offsets)
                 hits: dict[tuple[int, int], list[int]] = {}
