@@ -147,3 +147,11 @@ def ntz_slot(ts: str | Column, minutes: int) -> Column:
     minute_of_day = F.hour(c) * 60 + F.minute(c)
     start = (F.floor(minute_of_day / minutes) * minutes).cast("int")
     return day + F.make_dt_interval(F.lit(0), F.lit(0), start, F.lit(0))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one timestamp without zone to a later one, whatever the session time zone."""
+    gap = col(end) - col(start)
+    parts = [F.extract(F.lit(unit), gap).cast("double") * seconds
+             for unit, seconds in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))]
+    return parts[0] + parts[1] + parts[2] + parts[3]

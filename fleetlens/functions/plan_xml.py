@@ -10,7 +10,7 @@ handles a whole batch of plans.
 from __future__ import annotations
 
 import sys
-import xml.etree.ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,7 +32,7 @@ PLAN_FACTS = T.StructType([
 
 
 def _local(name: str) -> str:
-    return name.rsplit("}", 1)[-1].rsplit(":", 1)[-1]
+    return name.rsplit(":", 1)[-1]
 
 
 def _number(value: str) -> float | None:
@@ -42,21 +42,45 @@ def _number(value: str) -> float | None:
         return None
 
 
-def plan_facts(xml_text: str | None) -> dict | None:
-    """Operator counts, statement count and cost, RelOp count and cached size of one plan; None if malformed."""
+def elements(xml_text: str | None) -> list[tuple[str, dict[str, str]]] | None:
+    """Names and attributes of all elements in document order, without prefixes, which need no declaration.
+
+    None if the text is missing or not well formed.
+    """
     if xml_text is None:
         return None
+    found: list[tuple[str, dict[str, str]]] = []
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = lambda tag, attrs: found.append((_local(tag), {_local(k): v for k, v in attrs.items()}))
     try:
-        root = ET.fromstring(xml_text)
-    except ET.ParseError:
+        parser.Parse(xml_text, True)
+    except (expat.ExpatError, UnicodeEncodeError):
+        return None
+    return found
+
+
+@F.pandas_udf("array<struct<id: long, cost: double>>")
+def plan_nodes(plans: pd.Series) -> pd.Series:
+    """Node id and estimated subtree cost of every operator; NULL for a missing or malformed plan."""
+    def nodes(xml_text: str | None) -> list[dict] | None:
+        found = elements(xml_text)
+        return None if found is None else [
+            {"id": int(attrs["NodeId"]), "cost": _number(attrs.get("EstimatedTotalSubtreeCost"))}
+            for tag, attrs in found if tag == "RelOp" and attrs.get("NodeId", "").isdecimal()]
+
+    return plans.map(nodes)
+
+
+def plan_facts(xml_text: str | None) -> dict | None:
+    """Operator counts, statement count and cost, RelOp count and cached size of one plan; None if malformed."""
+    found = elements(xml_text)
+    if found is None:
         return None
     ops: dict[str, int] = {}
     statements = relops = 0
     costs = []
     cached = None
-    for el in root.iter():
-        tag = _local(el.tag) if isinstance(el.tag, str) else ""
-        attrs = {_local(k): v for k, v in el.attrib.items()}
+    for tag, attrs in found:
         if tag == "RelOp":
             relops += 1
             if "PhysicalOp" in attrs:

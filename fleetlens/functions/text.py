@@ -27,10 +27,40 @@ def utf16_slice(text: Column, start_offset: Column, end_offset: Column) -> Colum
     return F.decode(F.call_function("substring", data, (start_b + 1).cast("int"), length.cast("int")), "UTF-16LE")
 
 
+def simple_lower(text: str | Column) -> Column:
+    """Small letters, one for each capital, wherever it stands in a word."""
+    return F.lower(F.translate(text, "Σİ", "σi"))
+
+
+# A name in brackets, in double quotes, or plain; the closing sign is doubled inside.
+NAME = r"""(?:\[(?:[^\]]++|\]\])++\]|"(?:[^"]++|"")++"|[\p{L}\p{Nd}_@#$]++)"""
+SPACES = r"[\s\p{Z}\x{85}]*+"
+# Comments and literals come first, so that no name is found inside them; unclosed ones run to the end.
+SQL_TOKEN = (r"--[^\r\n]*+|/\*(?s:.*?)(?:\*/|\z)|'(?:[^']++|'')*+(?:'|\z)|"
+             rf"{NAME}(?:{SPACES}\.{SPACES}{NAME})*+")
+
+
+def named_pairs(statement: str | Column) -> Column:
+    """Every two names with a dot between them in a SQL text, as structs of ``schema`` and ``name`` in small letters."""
+    chains = F.filter(F.regexp_extract_all(statement, F.lit(SQL_TOKEN), F.lit(0)), lambda t: ~t.rlike("^(--|/\\*|')"))
+
+    def plain(name: Column) -> Column:
+        inner = F.substring(name, F.lit(2), F.length(name) - 2)
+        return simple_lower(F.when(name.startswith("["), F.replace(inner, F.lit("]]"), F.lit("]")))
+                            .when(name.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(name))
+
+    def pairs(chain: Column) -> Column:
+        names = F.transform(F.regexp_extract_all(chain, F.lit(NAME), F.lit(0)), plain)
+        return F.zip_with(F.slice(names, F.lit(1), F.size(names) - 1), F.slice(names, F.lit(2), F.size(names)),
+                          lambda schema, name: F.struct(schema.alias("schema"), name.alias("name")))
+
+    return F.array_distinct(F.flatten(F.transform(chains, pairs)))
+
+
 def fingerprint(text: Column) -> Column:
     """Normal form of a statement: literals and numbers become ?, lower case, single spaces, trimmed."""
     out = F.regexp_replace(text, STRING_LITERAL, "?")
     out = F.regexp_replace(out, NUMBER, "?")
-    out = F.lower(F.translate(out, "Σİ", "σi"))    # one small letter each, wherever it stands in a word
+    out = simple_lower(out)
     out = F.regexp_replace(out, WHITESPACE_RUN, " ")
     return F.btrim(out, F.lit(" "))

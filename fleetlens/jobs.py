@@ -6,13 +6,16 @@ table per name (``<folder>/<table>.parquet``), and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.common import ntz_literal
 from fleetlens.operators import compare
 from fleetlens.operators.delimited import join_to_string, split_to_rows
-from fleetlens.plans import blocking, fleet, locks, maintain, quality, reports, scheduled, statements, workload
+from fleetlens.plans import (blocking, fleet, forecast, history, locks, maintain, quality, reports, scheduled, statements,
+                             tables, tuning, workload)
 from fleetlens.session import work_dir
 from fleetlens.sources.delimited import preview
 from fleetlens.sources.ingest import ingest_telemetry
@@ -378,9 +381,22 @@ def server_workload_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.server_workload_clusters(t.wait_stats, t.query_stats)
 
 
-def ingest_telemetry_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the delivered telemetry tables of ``folder`` into clean, partitioned tables."""
-    return ingest_telemetry(spark, folder, work_dir(spark, "ingest"))
+def ingest_telemetry_snapshots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Ingest the delivered telemetry tables of ``folder`` into clean, partitioned tables (at ``target``)."""
+    return ingest_telemetry(spark, folder, target or work_dir(spark, "ingest"))
+
+
+def maintain_fleet_history(spark: SparkSession, folder: str, target: str | None = None, start: dt.datetime | None = None,
+                           end: dt.datetime | None = None) -> DataFrame:
+    """Load a capture window (``start`` up to ``end``; else all captures) into the lasting daily history at ``target``."""
+    t = Tables(spark, folder)
+    if start is None or end is None:
+        spans = [getattr(t, name).agg(F.min("captured_at"), F.max("captured_at")).first() for name in history.KEPT]
+        start = start or min((low for low, _ in spans if low), default=dt.datetime.min)
+        end = end or max((high for _, high in spans if high), default=dt.datetime.min) + dt.timedelta(microseconds=1)
+    target = target or work_dir(spark, "fleet_history")
+    history.maintain_history(spark, folder, target, start, end)
+    return history.fleet_history(spark, target)
 
 
 def _replay_batches(df: DataFrame) -> list[DataFrame]:
@@ -414,9 +430,10 @@ def upsert_sql_text_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return maintain.sql_text_lookup(spark, target)
 
 
-def scheduled_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every per-snapshot report over all captures of ``folder`` and write each to its own folder."""
-    return scheduled.run_reports(spark, folder, work_dir(spark, "reports"))
+def scheduled_report_run(spark: SparkSession, folder: str, target: str | None = None, start: dt.datetime | None = None,
+                         end: dt.datetime | None = None) -> DataFrame:
+    """Run every per-snapshot report over a capture window of ``folder`` and write each to its own folder."""
+    return scheduled.run_reports(spark, folder, target or work_dir(spark, "reports"), start, end)
 
 
 def statement_cpu_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,3 +451,48 @@ def head_blocker_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def wait_stats_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per server and day, wait amounts by type (from deltas, idle types excluded) and each type's daily share."""
     return workload.wait_stats_daily_profile(Tables(spark, folder).wait_stats)
+
+
+def explain_slow_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Moments when a server's requests waited ten times longer than usual, with the main wait type, statement and login."""
+    t = Tables(spark, folder)
+    return tuning.explain_slow_moments(t.requests, t.sessions, t.sql_text)
+
+
+def statement_plan_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cached statement's real CPU beside its plan's estimate, to find statements the optimizer misjudges."""
+    t = Tables(spark, folder)
+    return tuning.statement_plan_costs(t.query_stats, t.query_plans, t.plan_statements)
+
+
+def consolidate_missing_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    """The short list of indexes to create that serves all of the fleet's missing-index suggestions."""
+    t = Tables(spark, folder)
+    return tuning.consolidate_missing_indexes(t.missing_index_stats, t.missing_index_details)
+
+
+def table_workload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """CPU per table from the statements that name it; the list of statements and tables is written to ``target``."""
+    t = Tables(spark, folder)
+    path = target or work_dir(spark, "statement_tables")
+    tables.statement_tables(t.query_stats, t.sql_text, t.db_objects).write.mode("overwrite").parquet(path)
+    return tables.table_workload(spark.read.parquet(path), t.query_stats, t.db_objects)
+
+
+def objects_used_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of objects that sessions lock together, and how much more often than by chance."""
+    t = Tables(spark, folder)
+    return tables.objects_used_together(t.lock_requests, t.db_objects)
+
+
+def forecast_cpu_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every server's expected CPU time for each hour of the coming week, with bounds for 80% of hours."""
+    return forecast.forecast_cpu_load(Tables(spark, folder).query_stats)
+
+
+def stream_new_client_addresses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every login and client address seen together on a server, from streams of sessions and connections."""
+    root = target or work_dir(spark, "new_client_addresses")
+    streams.run_to_end(streams.start_new_client_addresses(
+        spark, _stream_source(folder, "sessions"), _stream_source(folder, "connections"), root))
+    return streams.client_addresses(spark, root)

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.common import newest_first, top_k
 from fleetlens.session import checkpoint_root, join_path
-from fleetlens.sources.sinks import write_partitioned
+from fleetlens.sources.sinks import read_written, write_partitioned
+from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.state import append_new, read_state
 
 BUCKET = "key_bucket"
@@ -42,7 +44,8 @@ def merge_query_stats_latest(spark: SparkSession, batch: DataFrame, target: str,
 
 
 def query_stats_latest(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET).withColumn("server_id", F.col("server_id").cast("long"))
+    schema = T.StructType([*SCHEMAS["query_stats"], T.StructField(BUCKET, T.IntegerType())])
+    return read_written(spark, target, schema).drop(BUCKET)
 
 
 def merge_sql_text_lookup(spark: SparkSession, batch: DataFrame, target: str, buckets: int = 32) -> None:
@@ -59,13 +62,16 @@ def merge_sql_text_lookup(spark: SparkSession, batch: DataFrame, target: str, bu
                                  F.col("text").alias("v"), F.col("text_at").alias("at"))))
     part = rows.select(*cols, "text", F.col("captured_at").alias("text_at"),
                        F.col("captured_at").alias("first_seen"), F.col("captured_at").alias("last_seen"))
+    captures = read_state(spark, captures_path)
+    if captures is None:
+        return
     existing = read_state(spark, lookup_path)
     touched = rows.select(*parts).distinct()
     if existing is not None:
         part = part.unionByName(existing.join(touched, parts, "left_semi").select(*part.columns))
     merged = part.groupBy(*cols).agg(best.alias("__b"), F.min("first_seen").alias("first_seen"),
                                             F.max("last_seen").alias("last_seen"))
-    counts = (read_state(spark, captures_path).join(touched, parts, "left_semi")
+    counts = (captures.join(touched, parts, "left_semi")
               .groupBy(*key).agg(F.count(F.lit(1)).alias("n_captures")))
     out = (merged.join(counts, key)
            .select(*cols, F.col("__b.v").alias("text"), F.col("__b.at").alias("text_at"),
@@ -74,5 +80,7 @@ def merge_sql_text_lookup(spark: SparkSession, batch: DataFrame, target: str, bu
 
 
 def sql_text_lookup(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(join_path(target, "lookup")).select(
-        F.col("server_id").cast("long"), "handle", "text", "first_seen", "last_seen", "n_captures")
+    schema = ("server_id bigint, handle string, text string, text_at timestamp_ntz, first_seen timestamp_ntz, "
+              f"last_seen timestamp_ntz, n_captures bigint, {BUCKET} int")
+    return read_written(spark, join_path(target, "lookup"), schema).select(
+        "server_id", "handle", "text", "first_seen", "last_seen", "n_captures")

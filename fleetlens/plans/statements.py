@@ -63,6 +63,12 @@ COLUMN_USAGES = [("equality_columns", "EQUALITY"), ("inequality_columns", "INEQU
                  ("included_columns", "INCLUDE")]
 
 
+def unbracketed(token: F.Column) -> F.Column:
+    """A column name without the one pair of brackets around it."""
+    bracketed = token.startswith("[") & token.endswith("]") & (F.length(token) >= 2)
+    return F.when(bracketed, F.substring(token, F.lit(2), F.length(token) - 2)).otherwise(token)
+
+
 def missing_index_column_rows(missing_index_details: DataFrame) -> DataFrame:
     """One row per column of each suggestion's lists, with its role and 1-based position."""
     keys = ["server_id", "captured_at", "index_handle"]
@@ -71,9 +77,7 @@ def missing_index_column_rows(missing_index_details: DataFrame) -> DataFrame:
     per_list = details.select(*keys, F.explode(lists).alias("l"))
     rows = per_list.select(*keys, F.col("l.usage").alias("usage"),
                            F.posexplode("l.tokens").alias("__pos", "token"))
-    bracketed = F.col("token").startswith("[") & F.col("token").endswith("]") & (F.length("token") >= 2)
-    name = F.when(bracketed, F.expr("substring(token, 2, length(token) - 2)")).otherwise(F.col("token"))
-    return rows.select(*keys, "usage", (F.col("__pos") + 1).cast("bigint").alias("pos"), name.alias("column_name"))
+    return rows.select(*keys, "usage", (F.col("__pos") + 1).cast("bigint").alias("pos"), unbracketed(F.col("token")).alias("column_name"))
 
 
 def missing_index_ddl(missing_index_details: DataFrame) -> DataFrame:

@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
         "total_logical_reads, max_physical_reads, max_logical_reads, total_elapsed_time, max_elapsed_time"),
     "sql_text": _schema("server_id, captured_at timestamp, handle string, text string"),
     "query_plans": _schema("server_id, captured_at timestamp, plan_handle string, query_plan string"),
+    "plan_statements": _schema(
+        "server_id, captured_at timestamp, plan_handle string, statement_start_offset int, statement_end_offset int, "
+        "first_node_id int, last_node_id int"),
     "wait_stats": _schema(
         "server_id, captured_at timestamp, server_start_time timestamp, wait_type string, "
         "waiting_tasks_count, wait_time_ms, max_wait_time_ms, signal_wait_time_ms"),
@@ -75,8 +78,6 @@ SCHEMAS: dict[str, T.StructType] = {
         "equality_columns string, inequality_columns string, included_columns string, statement string"),
 }
 
-TELEMETRY_TABLES = list(SCHEMAS)
-
 # Columns that a valid delivered row never leaves NULL, per table.
 FILLED: dict[str, list[str]] = {
     "sessions": ["captured_at", "is_user_process", "login_name", "login_time", "server_id", "session_id",
@@ -104,6 +105,9 @@ FILLED: dict[str, list[str]] = {
                               "statement"],
 }
 
+# The tables that are delivered regularly and ingested.
+TELEMETRY_TABLES = list(FILLED)
+
 # Columns whose equality marks two rows as copies of one delivery (empty: copies are legitimate).
 ALIKE: dict[str, list[str]] = {
     "sessions": ["server_id", "captured_at", "session_id"],

@@ -120,7 +120,10 @@ def merge_lock_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
              .withColumn(window_day, F.to_date("window_start")))
     append_new(spark, pairs, waiting_path, ["server_id", "captured_at", "req_spid"], ["server_id", window_day])
     touched = partial.select("server_id", "window_start", window_day).distinct()
-    counts = (read_state(spark, partials_path).join(touched, ["server_id", window_day], "left_semi")
+    partials = read_state(spark, partials_path)
+    if partials is None:
+        return
+    counts = (partials.join(touched, ["server_id", window_day], "left_semi")
               .groupBy("server_id", window_day, "window_start")
               .agg(F.sum("locks").alias("locks"), F.sum("waiting").alias("waiting"),
                    F.count_distinct("captured_at").alias("snapshots")))
@@ -153,6 +156,51 @@ def start_lock_waits_hourly(spark: SparkSession, source: str, root: str, trigger
     return _start(stream, root, handle, trigger_once, interval, "lock_waits_hourly")
 
 
+ADDRESS = ["server_id", "login_name", "client_net_address"]
+
+
+def merge_address_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Match one batch of sessions and connections with each other and with all that came before.
+
+    Everything is only ever appended, and only if it is not stored yet, so a replayed batch changes nothing.
+    """
+    sides = {"sessions": "login_name", "connections": "client_net_address"}
+    on = [*BY_DAY, "captured_at", "session_id"]
+    new = {name: with_capture_date(batch).select(*on, column).where(F.col(column).isNotNull() & F.col("session_id").isNotNull())
+           for name, column in sides.items()}
+    for name, column in sides.items():
+        append_new(spark, new[name], join_path(root, name), [*on, column], BY_DAY)
+    stored = {name: read_state(spark, join_path(root, name)) for name in sides}
+    if None in stored.values():
+        return
+    pairs = new["sessions"].join(stored["connections"], on).select("captured_at", *ADDRESS).unionByName(
+        stored["sessions"].join(new["connections"], on).select("captured_at", *ADDRESS))
+    seen = pairs.groupBy(*ADDRESS).agg(F.min("captured_at").alias("first_seen")).checkpoint()
+    append_new(spark, seen.withColumn("reported_in_batch", F.lit(batch_id)), join_path(root, "reports"), ADDRESS, ["server_id"])
+    sightings = read_state(spark, join_path(root, "sightings"))
+    if sightings is not None:
+        known = sightings.groupBy(*ADDRESS).agg(F.min("first_seen").alias("known"))
+        seen = seen.join(known, ADDRESS, "left").where("known IS NULL OR first_seen < known").drop("known")
+    append_new(spark, seen, join_path(root, "sightings"), [*ADDRESS, "first_seen"], ["server_id"])
+
+
+def start_new_client_addresses(spark: SparkSession, sessions: str, connections: str, root: str, trigger_once: bool = True,
+                               interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Report every login that connects to a server from an address not seen before (``root/reports``, once each).
+
+    Either table may run days ahead of the other: rows wait for their match in ``root/sessions`` and ``root/connections``.
+    A late match with an earlier capture moves ``first_seen`` back without a new report.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_address_batch(spark, batch, batch_id, root)
+
+    key = [*S, "session_id"]
+    logins = read_stream(spark, sessions, "sessions", max_files_per_trigger).select(*key, "login_name")
+    addresses = read_stream(spark, connections, "connections", max_files_per_trigger).select(*key, "client_net_address")
+    stream = logins.unionByName(addresses, allowMissingColumns=True)
+    return _start(stream, root, handle, trigger_once, interval, "new_client_addresses")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until a triggered-once query has consumed everything delivered, re-raising its failure."""
     query.awaitTermination()
@@ -186,3 +234,10 @@ def wait_deltas(spark: SparkSession, root: str) -> DataFrame:
 def lock_waits_hourly(spark: SparkSession, root: str) -> DataFrame:
     return read_written(spark, join_path(root, "hourly"), HOURLY_SCHEMA).select(
         "server_id", "window_start", "locks", "waiting", "waiting_sessions", "snapshots")
+
+
+def client_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Every login and client address seen together on a server, with the first capture that shows them."""
+    schema = "server_id bigint, login_name string, client_net_address string, first_seen timestamp_ntz"
+    return read_written(spark, join_path(root, "sightings"), schema).groupBy(*ADDRESS).agg(
+        F.min("first_seen").alias("first_seen"))
