@@ -59,7 +59,7 @@ def elements(xml_text: str | None) -> list[tuple[str, dict[str, str]]] | None:
     return found
 
 
-@F.pandas_udf("array<struct<id: long, cost: double>>")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("id", T.LongType()), T.StructField("cost", T.DoubleType())])))
 def plan_nodes(plans: pd.Series) -> pd.Series:
     """Node id and estimated subtree cost of every operator; NULL for a missing or malformed plan."""
     def nodes(xml_text: str | None) -> list[dict] | None:

@@ -21,8 +21,9 @@ from fleetlens.sources.tables import SCHEMAS, read_table
 from fleetlens.sources.versions import VersionedTables
 
 DAY = "day"
-HISTORY = T.StructType.fromDDL(
-    "server_id bigint, day date, requests bigint, blocked bigint, wait_ms bigint, worker_time bigint")
+MEASURES = ["requests", "blocked", "wait_ms", "worker_time"]
+HISTORY = T.StructType([T.StructField("server_id", T.LongType()), T.StructField(DAY, T.DateType()),
+                        *(T.StructField(name, T.LongType()) for name in MEASURES)])
 
 # What is kept of each table's captures, and the columns that tell its counters apart.
 KEPT = {
@@ -63,7 +64,7 @@ def _summed(parts: list[DataFrame]) -> DataFrame:
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in HISTORY.names[2:]]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MEASURES]
     return whole.groupBy("server_id", DAY).agg(*sums)
 
 
