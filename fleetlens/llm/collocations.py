@@ -31,7 +31,7 @@ from fleetlens.llm.words import mix, text_pieces, word_bounds, word_hashes
 LEAST, LONGEST, TOP = 30, 4, 2000
 MIN_INSIDE = 80                     # per cent of a phrase's occurrences inside a longer one that make it a mere part
 SCALE = 2_000_000
-SHARD_BYTES, RANGE_BYTES = 4 << 20, 4 << 20     # bytes of text per automaton, and per range of beginnings
+SHARD_BYTES, RANGE_BYTES = 12 << 20, 4 << 20    # bytes of text per automaton, and per range of beginnings
 
 _IS_BREAK = np.zeros(256, bool)     # no phrase crosses these
 _IS_BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
