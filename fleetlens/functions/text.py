@@ -18,13 +18,19 @@ def utf16_slice(text: Column, start_offset: Column, end_offset: Column) -> Colum
 
     Offsets count two bytes per UTF-16 code unit; ``end_offset`` -1 means to the
     end. The slice runs on the UTF-16LE bytes, so characters outside the Basic
-    Multilingual Plane count as two code units; offsets past the end clip.
+    Multilingual Plane count as two code units; offsets past the end clip. Half of
+    such a character, where an offset cuts it in two, becomes U+FFFD.
     """
     data = F.encode(text, "UTF-16LE")
     start_b = F.call_function("div", start_offset, F.lit(2)) * 2
     end_b = F.when(end_offset == -1, F.length(data)).otherwise(F.call_function("div", end_offset, F.lit(2)) * 2)
     length = F.greatest(end_b - start_b, F.lit(0))
-    return F.decode(F.call_function("substring", data, (start_b + 1).cast("int"), length.cast("int")), "UTF-16LE")
+    cut = F.call_function("substring", data, (start_b + 1).cast("int"), length.cast("int"))
+    half = F.unhex(F.lit("FDFF"))
+    cut = F.when(F.hex(F.substring(cut, 2, 1)).between("DC", "DF"), F.concat(half, F.substring(cut, 3, 1 << 30))).otherwise(cut)
+    cut = F.when(F.hex(F.substring(cut, -1, 1)).between("D8", "DB"), F.concat(
+        F.substring(cut, F.lit(1), F.length(cut) - 2), half)).otherwise(cut)
+    return F.decode(cut, "UTF-16LE")
 
 
 def simple_lower(text: str | Column) -> Column:

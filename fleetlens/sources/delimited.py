@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -47,6 +48,9 @@ def load_delimited(spark: SparkSession, path: str | list[str], schema: T.StructT
     if into is None:
         return rows
     _force_parse(rows)
+    lines = spark.read.text(path, lineSep=line_sep)
+    if len(schema) > 1 and not lines.where(F.col("value").isin("", "\r")).isEmpty():
+        raise ValueError("a line without fields; nothing was loaded")    # the reader itself skips such lines
     rows.write.insertInto(into)
     return spark.table(into)
 
