@@ -56,7 +56,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probabilities of low quality and, knowing that, of toxicity; `toxic` at one half or more."""
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxicity"))
     chain = toxicity.learn_chain(docs.join(labels, "doc_id"), ["low_quality", "toxicity"])

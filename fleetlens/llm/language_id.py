@@ -11,12 +11,12 @@ N-grams are runs of `GRAM` bytes of lower-cased UTF-8 in which everything but le
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ UNKNOWN = "und"
 #: one of a thousand; texts in other languages stay below 0.2. Fewer n-grams than `MIN_GRAMS` tell nothing.
 MIN_SHARE, MIN_GRAMS = 0.2, 8
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[97:123] = np.arange(97, 123)
 _FOLD[65:91] = np.arange(97, 123)
