@@ -14,13 +14,15 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fleetlens.llm.vocabulary import vocabulary_file
 
@@ -71,6 +73,15 @@ def may_be_cut(text: str) -> bool:
     return "<|" not in text and unicodedata.is_normalized("NFC", text) and uncuttable().isdisjoint(text)
 
 
+def _for_pieces(name: str) -> Tokenizer:
+    """A tokenizer for finished pieces with a space between them: it neither changes letters nor cuts further."""
+    out = Tokenizer.from_file(vocabulary_file(name))
+    out.normalizer = normalizers.Sequence([])
+    out.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    return out
+
+
 @lru_cache(maxsize=2)
 def _ends_word(name: str) -> np.ndarray:
     """Per token id: whether it ends a piece, by the suffix that the vocabulary marks such tokens with."""
@@ -82,35 +93,56 @@ def _ends_word(name: str) -> np.ndarray:
     return out
 
 
+def _plain(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class PieceEncoder:
-    """Encodes whole texts. The words that texts consist of, and the pieces of words, are encoded once and kept."""
+    """Encodes whole texts. The words that texts consist of, and the pieces of words, are encoded once and kept.
+
+    A piece is also a word by itself, so both share one table.
+    """
 
     def __init__(self, name: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"    # a task has one core; more threads only cost time
         self.tokenizer = _tokenizer(name)
         self.pattern = piece_pattern(name) if _ends_word(name).any() else None
+        self.for_pieces = _for_pieces(name) if self.pattern else None
         self.ends_word = _ends_word(name)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode the pieces of new words, many at a time: in what comes back, every piece has one token that ends it."""
-        for known in (self.words, self.pieces):
-            if len(known) > MAX_KNOWN:
-                known.clear()
-        cut = {word: self.pattern.findall(word) for word in words if word not in self.words}
-        new = [piece for piece in set().union(*cut.values()) if piece not in self.pieces]
-        for first in range(0, len(new), 200):
-            some = new[first: first + 200]
-            ids = self._plain([" ".join(some)])[0]
-            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<i4")]) + 1)
-            starts = [0, *ends[:-1].tolist()]
-            self.pieces.update((piece, ids[a:b]) for piece, a, b in zip(some, starts, ends.tolist(), strict=True))
-        self.words.update((word, b"".join(map(self.pieces.__getitem__, own))) for word, own in cut.items())
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        known = self.known
+        new = [word for word in words if word not in known]
+        cut = {word: self.pattern.findall(word) for word in new if not word.isalpha()}
+        pieces = [word for word in new if word.isalpha()]
+        pieces += set(chain.from_iterable(cut.values())).difference(pieces)
+        pieces = [piece for piece in pieces if piece not in known]
+        for first in range(0, len(pieces), 500):
+            some = pieces[first: first + 500]
+            ids = _plain(self.for_pieces, [" ".join(some)])[0]
+            ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<i4")]) + 1)).tolist()
+            known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+        for word, own in cut.items():
+            known[word] = b"".join([known[piece] for piece in own])
+
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that may be cut: each different word is looked up once, then ids are copied to all places."""
+        words = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
+        coded = words.values.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(different)
+        own = list(map(self.known.__getitem__, different))
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        places = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[places])
+        first = (np.cumsum(sizes) - sizes)[places] - (ends - sizes[places])
+        ids = np.frombuffer(b"".join(own), "<i4")[np.repeat(first, sizes[places]) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.concatenate([[0], ends])[words.offsets.to_numpy()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers, without special tokens around them.
@@ -119,11 +151,10 @@ class PieceEncoder:
         found before words are cut, so a text with the start of one is encoded whole.
         """
         whole = [k for k, text in enumerate(texts) if self.pattern is None or not may_be_cut(text)]
-        out = dict(zip(whole, self._plain([texts[k] for k in whole])))
-        cut = {k: text.replace("Σ", "σ").lower().split() for k, text in enumerate(texts) if k not in out}
-        self._learn(set().union(*cut.values()))
-        for k, words in cut.items():
-            out[k] = b"".join(map(self.words.__getitem__, words))
+        out = dict(zip(whole, _plain(self.tokenizer, [texts[k] for k in whole])))
+        cut = [k for k in range(len(texts)) if k not in out]
+        if cut:
+            out.update(zip(cut, self._encode_cut([texts[k] for k in cut])))
         return [out[k] for k in range(len(texts))]
 
 
