@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from fleetlens.functions.common import ntz_literal
 from fleetlens.operators import compare
 from fleetlens.operators.delimited import join_to_string, split_to_rows
-from fleetlens.plans import (blocking, fleet, forecast, history, locks, maintain, quality, reports, scheduled, statements,
-                             tables, tuning, workload)
+from fleetlens.plans import (blocking, fleet, forecast, history, locks, maintain, ownership, quality, reports, scheduled, statements,
+                             tables, thinning, tuning, workload)
 from fleetlens.session import work_dir
 from fleetlens.sources.delimited import preview
 from fleetlens.sources.ingest import ingest_telemetry
 from fleetlens.sources.sinks import read_written, with_capture_date, write_by_server_day
 from fleetlens.sources.tables import Tables, table_path
+from fleetlens.sources.versions import VersionedTables
 from fleetlens.streaming import jobs as streams
 
 
@@ -472,10 +473,10 @@ def consolidate_missing_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_workload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """CPU per table from the statements that name it; the list of statements and tables is written to ``target``."""
+    """CPU per table from the statements that name it; their list is written to ``target``, a new folder."""
     t = Tables(spark, folder)
     path = target or work_dir(spark, "statement_tables")
-    tables.statement_tables(t.query_stats, t.sql_text, t.db_objects).write.mode("overwrite").parquet(path)
+    tables.statement_tables(t.query_stats, t.sql_text, t.db_objects).write.parquet(path)
     return tables.table_workload(spark.read.parquet(path), t.query_stats, t.db_objects)
 
 
@@ -496,3 +497,27 @@ def stream_new_client_addresses(spark: SparkSession, folder: str, target: str |
     streams.run_to_end(streams.start_new_client_addresses(
         spark, _stream_source(folder, "sessions"), _stream_source(folder, "connections"), root))
     return streams.client_addresses(spark, root)
+
+
+def charge_cpu_to_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each server's CPU split among the logins that caused it."""
+    t = Tables(spark, folder)
+    return ownership.charge_cpu_to_logins(t.query_stats, t.requests, t.sessions)
+
+
+def lock_order_conflicts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Tables that batches use in opposite orders; their list is written to ``target``, a new folder."""
+    t = Tables(spark, folder)
+    path = target or work_dir(spark, "table_orders")
+    ownership.table_orders(t.query_stats, t.sql_text, t.db_objects).write.parquet(path)
+    return ownership.lock_order_conflicts(spark.read.parquet(path), t.db_objects)
+
+
+def thin_query_stats_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add the folder's statement counters to the history below ``target``, then drop the captures no total needs."""
+    store = VersionedTables(spark, target or work_dir(spark, "query_stats_history"))
+    rows = Tables(spark, folder).query_stats
+    stored = store.read(thinning.TABLE, rows.schema)
+    store.publish({thinning.TABLE: store.write(thinning.TABLE, stored.unionByName(rows), "server_id")})
+    return thinning.thin_history(store).select(
+        *workload.STATEMENT, "captured_at", "creation_time", "execution_count", "total_worker_time", "total_elapsed_time")

@@ -13,7 +13,8 @@ S = ["server_id", "sql_handle", *OFFSETS]
 SESSION = ["server_id", "captured_at", "req_spid"]
 
 
-def _user_tables(db_objects: DataFrame) -> DataFrame:
+def user_tables(db_objects: DataFrame) -> DataFrame:
+    """The user tables of each server, once each."""
     return db_objects.where(F.col("type") == "U").select("server_id", "object_id", "schema_name", "name").dropDuplicates(
         ["server_id", "object_id"])
 
@@ -21,7 +22,7 @@ def _user_tables(db_objects: DataFrame) -> DataFrame:
 def statement_tables(query_stats: DataFrame, sql_text: DataFrame, db_objects: DataFrame) -> DataFrame:
     """Every cached statement with every user table of its server that its text names, once each."""
     names = statement_text_extract(query_stats, sql_text).select(*S, F.explode(named_pairs("statement_text")).alias("named"))
-    tables = _user_tables(db_objects).select("server_id", "object_id", F.struct(
+    tables = user_tables(db_objects).select("server_id", "object_id", F.struct(
         simple_lower("schema_name").alias("schema"), simple_lower("name").alias("name")).alias("named"))
     return names.join(tables, ["server_id", "named"]).select(*S, "object_id").distinct()
 
@@ -36,7 +37,7 @@ def table_workload(named: DataFrame, query_stats: DataFrame, db_objects: DataFra
     load = named.join(cost, S, "left").groupBy("server_id", "object_id").agg(
         F.count("*").alias("statements"), F.sum("executions").alias("executions"), F.sum("worker_time").alias("worker_time"))
     amounts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("statements", "executions", "worker_time")]
-    return _user_tables(db_objects).join(load, ["server_id", "object_id"], "left").select(
+    return user_tables(db_objects).join(load, ["server_id", "object_id"], "left").select(
         "server_id", "object_id", "schema_name", "name", *amounts)
 
 

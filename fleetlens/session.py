@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root

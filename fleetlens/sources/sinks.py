@@ -16,12 +16,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
                       max_records_per_file: int = 5_000_000, replace_all: bool = False) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
-    Rows are only sorted within their tasks (no shuffle), so a hot partition
-    value is written by many tasks in parallel instead of one; overwrite mode
+    Rows of one partition value are brought together first, so the number of
+    files follows the data and not the number of tasks; adaptive execution
+    splits a hot value over several tasks by its measured size. Overwrite mode
     replaces just the partitions present in ``df`` (dynamic overwrite), or with
     ``replace_all`` everything written to ``path`` before.
     """
-    writer = df.sortWithinPartitions(*partition_by).write if partition_by else df.write
+    writer = df.hint("rebalance", *partition_by).write if partition_by else df.write
     writer = (writer.mode(mode).option("partitionOverwriteMode", "static" if replace_all else "dynamic")
               .option("maxRecordsPerFile", max_records_per_file))
     if partition_by:

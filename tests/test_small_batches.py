@@ -3,6 +3,7 @@
 import datetime as dt
 
 from fleetlens.session import join_path
+from fleetlens.sources.sinks import write_partitioned
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.jobs import merge_alert_batch
 from fleetlens.streaming.state import read_state
@@ -20,3 +21,10 @@ def test_alerts_after_a_first_batch_without_blocked_requests(spark, scratch):
     assert read_state(spark, join_path(scratch, "alerts")) is None
     merge_alert_batch(spark, batch(4, 80, 6), 2, scratch)
     assert [r.blocked_sessions for r in read_state(spark, join_path(scratch, "alerts")).collect()] == [6]
+
+
+def test_partitioned_writes_leave_few_files(spark, scratch):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id % 3 AS server_id", "id")
+    write_partitioned(rows, join_path(scratch, "t"), ["server_id"])
+    written = spark.read.parquet(join_path(scratch, "t"))
+    assert written.count() == 4000 and len(written.inputFiles()) == 3

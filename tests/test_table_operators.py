@@ -18,8 +18,8 @@ def tokens(spark, texts, delimiter=","):
     return [(r.id, r.pos, r.value) for r in split_to_rows(df, "text", delimiter, keep=["id"]).orderBy("id", "pos").collect()]
 
 
-def test_split_sample_and_edges(spark):
-    assert [v for _, _, v in tokens(spark, ["AAA, BBB, CCC"])] == ["AAA", "BBB", "CCC"]
+def test_split_trims_and_keeps_empty_parts(spark):
+    assert tokens(spark, ["7;8", " größe , -1.5"]) == [(0, 1, "7;8"), (1, 1, "größe"), (1, 2, "-1.5")]
     assert tokens(spark, ["x,, y ,"]) == [(0, 1, "x"), (0, 2, ""), (0, 3, "y"), (0, 4, "")]
     assert tokens(spark, [None, "", "   "]) == []
     assert [v for _, _, v in tokens(spark, ["a.b"], ".")] == ["a", "b"]
@@ -32,8 +32,8 @@ def joined(spark, values, **kw):
     return join_to_string(df, "v", order_by=["o"], **kw).collect()[0].joined
 
 
-def test_join_sample_and_edges(spark):
-    assert joined(spark, ["AAA", "BBB", "CCC"]) == "AAA,BBB,CCC"
+def test_join_nulls_and_empty_strings(spark):
+    assert joined(spark, ["one, two", " "]) == "one, two, "
     assert joined(spark, []) == ""
     assert joined(spark, ["p", None, "q"]) is None
     assert joined(spark, ["p", None, "q"], skip_nulls=True) == "p,q"
@@ -54,17 +54,15 @@ def test_split_undoes_join(spark, values):
     assert [v for _, _, v in tokens(spark, [text])] == values
 
 
-SET1 = [("A0", "B0"), ("A1", "B1"), ("A3.5", "B3"), ("A4", "B4")]
-SET2 = [("A1", "B1"), ("A3", "B3"), ("A4", "B4"), ("A5", "B5")]
-
-
-def test_difference_samples(spark):
-    s1 = spark.createDataFrame(SET1, "Field1 string, Field2 string")
-    s2 = spark.createDataFrame(SET2, "Field1 string, Field2 string")
-    assert sorted(map(tuple, difference(s1, s2).collect())) == [("A0", "B0"), ("A3.5", "B3")]
-    assert sorted(map(tuple, difference(s2, s1).collect())) == [("A3", "B3"), ("A5", "B5")]
-    summary = diff_summary(s1, s2).collect()[0]
-    assert (summary.left_only, summary.right_only, summary.left_in_right, summary.right_in_left) == (2, 2, False, False)
+def test_difference_of_inventories(spark):
+    """One price changed, one item is new, and one is listed twice."""
+    schema = "item string, cents int, shelf string"
+    old = spark.createDataFrame([("bolt", 10, None), ("bolt", 10, None), ("nut", 5, "low")], schema)
+    new = spark.createDataFrame([("bolt", 10, None), ("nut", 6, "low"), ("screw", 6, "")], schema)
+    assert [tuple(r) for r in difference(old, new).collect()] == [("nut", 5, "low")]
+    assert sorted(map(tuple, difference(new, old).collect())) == [("nut", 6, "low"), ("screw", 6, "")]
+    summary = diff_summary(old, new).collect()[0]
+    assert (summary.left_only, summary.right_only, summary.left_in_right, summary.right_in_left) == (1, 2, False, False)
 
 
 def test_difference_nulls_repeats_and_collation(spark):
@@ -93,10 +91,12 @@ def product(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_matrix_sample(spark):
-    a = matrix(spark, [(1, 1, 9), (1, 2, 1), (2, 3, 3), (3, 2, 4)])
-    b = matrix(spark, [(1, 1, 1), (2, 2, 1), (3, 3, 1), (3, 2, 7)])
-    assert product(sparse_matmul(a, b)) == [(1, 1, 9), (1, 2, 1), (2, 2, 21), (2, 3, 3), (3, 2, 4)]
+def test_matrix_swaps_rows_and_cancels(spark):
+    swap = matrix(spark, [(1, 2, 1), (2, 1, 1)])
+    b = matrix(spark, [(1, 3, -6), (2, 1, 5), (2, 3, 2)])
+    assert product(sparse_matmul(swap, b)) == [(1, 1, 5), (1, 3, 2), (2, 3, -6)]
+    row, column = matrix(spark, [(4, 1, 3), (4, 2, 2)]), matrix(spark, [(1, 9, -2), (2, 9, 3)])
+    assert product(sparse_matmul(row, column)) == [(4, 9, 0)]
 
 
 def test_matrix_edges(spark):
@@ -119,9 +119,8 @@ def test_matrix_edges(spark):
 
 
 def test_materialized_operands_give_the_same_product(spark):
-    a = matrix(spark, [(1, 1, 9), (1, 2, 1), (2, 3, 3), (3, 2, 4)])
-    b = matrix(spark, [(1, 1, 1), (2, 2, 1), (3, 3, 1), (3, 2, 7)])
-    assert product(sparse_matmul(a, b, materialize=True)) == product(sparse_matmul(a, b))
+    band = matrix(spark, [(i, j, i - 2 * j) for i in range(1, 7) for j in range(1, 7) if abs(i - j) < 2])
+    assert product(sparse_matmul(band, band, materialize=True)) == product(sparse_matmul(band, band))
 
 
 def test_key_violations(spark):
