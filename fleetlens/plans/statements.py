@@ -40,8 +40,7 @@ def statement_fingerprints(sql_text: DataFrame) -> DataFrame:
 
 def _plans(query_plans: DataFrame) -> DataFrame:
     plans = latest_text(query_plans, "plan_handle", "query_plan").where(F.col("query_plan").isNotNull())
-    return (plans.select("server_id", "plan_handle", parse_plan("query_plan").alias("f"))
-            .where(F.col("f.well_formed")))
+    return plans.select("server_id", "plan_handle", F.explode(parse_plan("query_plan")).alias("f"))
 
 
 def plan_operator_counts(query_plans: DataFrame) -> DataFrame:
