@@ -56,11 +56,11 @@ def statement_plan_costs(query_stats: DataFrame, query_plans: DataFrame, plan_st
         F.min(F.struct(newest_first("captured_at"), "query_plan", "captured_at")).alias("p")).select(
         "server_id", "plan_handle", "p.captured_at", plan_nodes("p.query_plan").alias("nodes"))
     ranges = once(plan_statements).join(chosen, ["server_id", "plan_handle", "captured_at"])
-    known_ids = F.col("first_node_id").isNotNull() & F.col("last_node_id").isNotNull() & F.col("nodes").isNotNull()
+    known_ids = F.col("first_node_id").isNotNull() & F.col("last_node_id").isNotNull()
     costs = ranges.where(known_ids).select(
         "server_id", "plan_handle", "statement_start_offset", "statement_end_offset",
         F.expr("get(filter(nodes, n -> n.id = first_node_id), 0).cost").alias("estimated_cost"),
-        F.expr("cast(size(filter(nodes, n -> n.id BETWEEN first_node_id AND last_node_id)) AS bigint)").alias("operators"))
+        F.expr("cast(array_size(filter(nodes, n -> n.id BETWEEN first_node_id AND last_node_id)) AS bigint)").alias("operators"))
     out = latest.join(costs, ["server_id", "plan_handle", "statement_start_offset", "statement_end_offset"], "left").select(
         *STATEMENT, F.try_divide("total_worker_time", "execution_count").alias("cpu_per_exec"), "estimated_cost", "operators")
     out = out.withColumn("cpu_per_cost", F.try_divide("cpu_per_exec", "estimated_cost"))
