@@ -224,9 +224,10 @@ def lock_holders(lock_requests: DataFrame, sessions: DataFrame, db_objects: Data
                  scope: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Per snapshot, distinct named objects with locks and the sessions and logins holding or requesting them."""
     S, L = list(scope), lookup_scope(scope)
-    # The result is distinct, so repeated lock, session or object rows need no separate de-duplication.
-    locks = lock_requests.select(*S, "req_spid", "rsc_objid").distinct()
-    sess = sessions.select(*S, F.col("session_id").alias("req_spid"), "login_name")
+    # The result is distinct, so repeated lock, session or object rows need no separate de-duplication. Locks are many and
+    # few repeat: they are dealt by session and streamed past that session's rows, neither collected nor sorted before.
+    locks = lock_requests.select(*S, "req_spid", "rsc_objid")
+    sess = sessions.select(*S, F.col("session_id").alias("req_spid"), "login_name").hint("shuffle_hash")
     objs = db_objects.select(*L, F.col("object_id").alias("rsc_objid"), "name")
     return (locks.join(sess, [*S, "req_spid"]).join(objs, [*L, "rsc_objid"])
             .select(*S, F.col("name").alias("object_name"), "req_spid", F.col("login_name").alias("loginame"))
