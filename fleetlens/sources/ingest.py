@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import join_path
 from fleetlens.sources.sinks import CAPTURE_DATE, read_written, with_capture_date, write_partitioned
-from fleetlens.sources.tables import FILLED, TELEMETRY_TABLES, read_table
+from fleetlens.sources.tables import ALIKE, FILLED, TELEMETRY_TABLES, read_table
 
 KEEP_COPIES = {"lock_requests"}
 DELIVERED_FILE = "delivered_file"
@@ -34,8 +34,9 @@ def validity(name: str) -> F.Column:
 
 
 def clean_rows(df: DataFrame, name: str) -> DataFrame:
+    """Valid rows, once each. Copies are rare, so rows are dealt by key before they are compared, not collected first."""
     valid = df.where(validity(name))
-    return valid if name in KEEP_COPIES else valid.dropDuplicates()
+    return valid if name in KEEP_COPIES else valid.repartition(*ALIKE[name]).dropDuplicates()
 
 
 def quarantined_rows(df: DataFrame, name: str) -> DataFrame:
