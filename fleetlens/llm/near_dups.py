@@ -10,10 +10,9 @@ more; a group is everything reachable over links.
    similarity of 0.75 a pair misses all 32 buckets with a probability of five in a million.
 3. A bucket gives a star: edges from its centre to its other members, never all pairs. Centres are the members with the
    most company over all bands, which are the originals that copies derive from. Edges are confirmed on full sets.
-4. What the stars missed is then looked for in full: in every bucket that still holds several groups, each document
-   outside the bucket's largest group is compared with all members of the other groups. Any link between two groups
-   has such a document at one end, so no pair that shares a bucket is left out. Both sides are cut into blocks of
-   bounded size that are spread over the tasks; a block's documents are looked up together, not pair by pair.
+4. What the stars missed is then looked for in full, among all documents that share a bucket with another group. Two of
+   them are compared if they share one of their rare runs of words, so near where both sets begin, ordered from rare to
+   common, that enough can follow for a link. This leaves out no link, and few pairs that aren't links.
 
 Group ids come from contracting the confirmed edges, a few aggregations and joins for a graph of any size.
 """
@@ -24,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.words import mix, shingle_sets
@@ -32,7 +31,6 @@ from fleetlens.llm.words import mix, shingle_sets
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 BIN_BITS = 7
-BLOCK_HASHES = 200_000
 
 _RNG = np.random.default_rng(31)
 _BORROW_ORDER = np.argsort(_RNG.random((BINS, BINS)), axis=1).astype(np.int16)
@@ -79,6 +77,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), sets], names=["doc", "set"])
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            sets = [np.frombuffer(s.as_buffer(), np.int64) for s in part.column(2)]
+            owner = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(owner), part.column(1).take(owner), pa.array(np.concatenate(sets))],
+                names=["doc", "n_shingles", "run"])
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -90,6 +99,12 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs `(a, b)` whose full sets are similar enough for a link."""
+    return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
+        "a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """`(node, root)` for every node of the undirected edges `(a, b)`: `root` is the smallest node it can reach.
 
@@ -119,65 +134,38 @@ def connected(edges: DataFrame) -> DataFrame:
     return roots
 
 
-def _links_between(apart: pa.Table, others: pa.Table) -> pa.Table:
-    """Links between two blocks of `(task, doc, root, set)`: one per document that is apart and group it belongs to."""
-    links: list[tuple[int, int]] = []
-    if len(apart) and len(others):
-        docs, roots = apart["doc"].to_numpy(), apart["root"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in apart["set"]]
-        sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        hashes = np.concatenate(sets)
-        order = np.argsort(hashes, kind="stable")
-        owner = owner[order]
-        known, first, times = np.unique(hashes[order], return_index=True, return_counts=True)
-        joined = set()
-        for doc, root, held in zip(others["doc"].to_pylist(), others["root"].to_pylist(), others["set"]):
-            held = np.frombuffer(held.as_buffer(), np.uint64)
-            place = np.minimum(np.searchsorted(known, held), len(known) - 1)
-            place = place[known[place] == held]
-            n = times[place]
-            at = np.arange(n.sum()) + np.repeat(first[place] - np.cumsum(n) + n, n)
-            shared = np.bincount(owner[at], minlength=len(sets))
-            for k in np.flatnonzero((100 * shared >= 75 * (sizes + len(held) - shared)) & (roots != root)).tolist():
-                if (k, root) not in joined:
-                    joined.add((k, root))
-                    links.append((int(docs[k]), doc))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
+def pairs_left(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs `(a, b)` of `members` in different groups of `roots` that may be linked, for documents that share a bucket.
 
-def links_left(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links `(a, b)` that join different groups of `roots`, from all pairs of `members` that share a bucket.
+    The runs of a pair's sets are ordered from rare to common. All that the two share comes from their rarest shared run
+    on, so each must have enough runs from there on (`rest`): a link shares 3/7 of the summed sizes. Documents that
+    have a passage in common and too much text of their own therefore never meet.
 
     Buckets of two are left out: their only pair is an edge of the first stars.
     """
     placed = members.where("count > 2").join(roots.withColumnRenamed("node", "doc"), "doc", "left").select(
         "doc", "bucket", "n_shingles", F.coalesce("root", "doc").alias("root"))
-    largest = placed.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = placed.join(largest, "bucket").select(
-        "doc", "bucket", "n_shingles", "root", (F.col("root") != F.col("largest.root")).alias("apart")).checkpoint()
-
-    apart = mixed.where("apart").groupBy("doc", "n_shingles", "root").agg(F.min("bucket").alias("home"))
-    homes = apart.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK_HASHES).alias("parts"))
-    blocks = 1 + (apart.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_HASHES
-    apart = apart.join(homes, "home").select("doc", "root", "n_shingles", F.when(
-        F.col("parts") == 1, F.pmod("home", F.lit(blocks))).otherwise(
-        F.xxhash64("home", F.pmod(F.xxhash64("doc"), "parts"))).alias("block")).checkpoint()
-    wanted = mixed.where("apart").select("doc", "bucket").join(apart, "doc").groupBy("bucket", "block").agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
-        F.min("root").alias("low"), F.max("root").alias("high"))
-    others = mixed.join(wanted, "bucket").where("low <> root OR high <> root").where(
-        "100 * n_shingles >= 75 * least AND 75 * n_shingles <= 100 * most").select(
-        "block", "doc", "root", "n_shingles").distinct().checkpoint()
-    slices = others.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_HASHES).alias("slices"))
-    left = apart.join(slices, "block").select(
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "block", "doc", "root")
-    right = others.join(slices, "block").select(
-        F.pmod(F.xxhash64("doc"), "slices").alias("slice"), "block", "doc", "root")
-    left, right = (side.join(sets, "doc").select(F.xxhash64("block", "slice").alias("task"), "doc", "root", "set").toDF("task", "doc", "root", "set")
-                   for side in (left, right))
-    return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(_links_between, "a long, b long")
+    several = (F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = placed.groupBy("bucket").agg(*several).where("low <> high")
+    docs = placed.join(mixed, "bucket", "left_semi").select("doc", "root", "n_shingles").distinct().checkpoint()
+    runs = docs.join(sets, "doc").select("doc", "n_shingles", "set").mapInArrow(
+        _runs, "doc long, n_shingles long, run long").checkpoint()
+
+    common_first = Window.partitionBy("doc").orderBy(F.desc("count"), F.desc("run"))
+    ends = runs.join(runs.groupBy("run").count().where("count > 1"), "run").withColumn(
+        "rest", F.row_number().over(common_first)).where("100 * rest >= 75 * n_shingles").join(
+        docs.select("doc", "root"), "doc").select("run", "doc", "root", "n_shingles", "rest").checkpoint()
+    for _ in range(2):    # what the first pass drops no longer counts for the least size in the second
+        kinds = ends.groupBy("run").agg(F.min("n_shingles").alias("least"), *several).where("low <> high")
+        ends = ends.join(kinds, "run").where("7 * rest >= 3 * (n_shingles + least)").select(*ends.columns).checkpoint()
+    return ends.toDF("run", "a", "root_a", "size_a", "rest_a").join(
+        ends.toDF("run", "b", "root_b", "size_b", "rest_b"), "run").where(
+        "root_a < root_b AND 7 * least(rest_a, rest_b) >= 3 * (size_a + size_b)").select("a", "b").distinct()
+
+
+def links_left(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links `(a, b)` that join different groups of `roots`, among all `members` that share a bucket with another group."""
+    return confirmed(pairs_left(members, roots, sets), sets)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,8 +195,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = placed.join(centres, "bucket").where("doc <> centre.doc").where(
         "100 * least(n_shingles, centre.n_shingles) >= 75 * greatest(n_shingles, centre.n_shingles)").select(
         F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()
-    roots = connected(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
-        "a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"))
+    roots = connected(confirmed(pairs, sets))
     missed = links_left(members, roots, sets).checkpoint()
     if not missed.isEmpty():
         ends = missed

@@ -60,6 +60,17 @@ def test_links_left_beside_a_large_group(spark):
     assert {frozenset(link) for link in links} == {frozenset((50, 51))}
 
 
+def test_documents_that_share_only_a_passage_are_not_compared(spark):
+    # Invented documents with one passage in common and a fifth of their own text; only 7 and 8 are near each other.
+    sets = {k: [*range(100, 180), *range(1000 * k + 1000, 1000 * k + 1020)] for k in range(60)}
+    sets[8] = [*sets[7][:-1], 5]
+    members = spark.createDataFrame([(k, 1, len(s), 60) for k, s in sets.items()], "doc long, bucket long, n_shingles long, count long")
+    roots = spark.createDataFrame([], "node long, root long")
+    held = spark.createDataFrame([(k, np.array(s, np.uint64).tobytes()) for k, s in sets.items()], "doc long, set binary")
+    assert [tuple(pair) for pair in near_dups.pairs_left(members, roots, held).collect()] == [(7, 8)]
+    assert [tuple(link) for link in near_dups.links_left(members, roots, held).collect()] == [(7, 8)]
+
+
 def test_connected_follows_long_chains(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, 200), (200, 150), (7, 7)]
     roots = dict(near_dups.connected(spark.createDataFrame(edges, "a long, b long")).collect())
