@@ -53,15 +53,20 @@ def not_idle_wait(wait_type: str | Column, exclude: Sequence[str] = IDLE_WAITS)
     return col(wait_type).isNotNull() & ~col(wait_type).isin(*exclude)
 
 
-def once(df: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
+def once(df: DataFrame, columns: Sequence[str | Column] | None = None,
+         joined_on: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows of a projection, dropping repeated deliveries.
 
     The projection should keep the table's identifying columns; repeated
     deliveries are exact copies, so de-duplicating the projection equals
     de-duplicating whole rows while shuffling only the needed columns.
+    Rows dealt by ``joined_on``, the keys of the join that follows, are
+    shuffled once for both steps.
     """
     if columns is not None:
         df = df.select(*columns)
+    if joined_on is not None:
+        df = df.repartition(*joined_on)
     return df.dropDuplicates()
 
 

@@ -127,7 +127,7 @@ def unused_indexes(index_stats: DataFrame, db_objects: DataFrame, include_untrac
 
 
 def _sessions(sessions: DataFrame, scope: Sequence[str], *cols: str) -> DataFrame:
-    return once(sessions, [*scope, "session_id", *cols])
+    return once(sessions, [*scope, "session_id", *cols], joined_on=[*scope, "session_id"])
 
 
 def running_requests(requests: DataFrame, sessions: DataFrame, sql_text: DataFrame,
@@ -136,7 +136,7 @@ def running_requests(requests: DataFrame, sessions: DataFrame, sql_text: DataFra
     S, L = list(scope), lookup_scope(scope)
     req = once(requests.where(F.col("status") == "running"),
                [*S, "session_id", "request_id", "plan_handle", "start_time", "percent_complete",
-                "estimated_completion_time"])
+                "estimated_completion_time"], joined_on=[*S, "session_id"])
     joined = req.join(_sessions(sessions, S, "login_name", "nt_user_name"), [*S, "session_id"])
     text = latest_text(sql_text, "handle", "text", scope=L,
                        wanted=joined.select(*L, F.col("plan_handle").alias("handle")),
@@ -197,7 +197,7 @@ def connection_counts(sessions: DataFrame, connections: DataFrame, scope: Sequen
     """Per snapshot, connections per client address, host, program and login (values as stored)."""
     S = list(scope)
     conns = once(connections.where(F.col("session_id").isNotNull()),
-                 [*S, "connection_id", "session_id", "client_net_address"])
+                 [*S, "connection_id", "session_id", "client_net_address"], joined_on=[*S, "session_id"])
     sess = _sessions(sessions, S, "host_name", "program_name", "login_name")
     return (conns.join(sess, [*S, "session_id"])
             .groupBy(*S, "client_net_address", "host_name", "program_name", "login_name")
@@ -245,7 +245,7 @@ def long_running_requests(requests: DataFrame, sessions: DataFrame, sql_text: Da
     S, L = list(scope), lookup_scope(scope)
     req = once(requests.where(F.col("total_elapsed_time") >= min_elapsed_ms),
                [*S, "session_id", "request_id", "status", "command", "total_elapsed_time", "cpu_time",
-                "sql_handle"])
+                "sql_handle"], joined_on=[*S, "session_id"])
     sess = _sessions(sessions.where(F.col("is_user_process")), S, "login_name")
     joined = req.join(sess, [*S, "session_id"])
     text = latest_text(sql_text, "handle", "text", scope=L,
@@ -259,9 +259,7 @@ def lock_wait_pairs(lock_requests: DataFrame, scope: Sequence[str] = SNAPSHOT) -
     """Per snapshot, sessions waiting on a resource that a different session has been granted."""
     res = [*scope, "rsc_type", "rsc_dbid", "rsc_objid"]
     locks = lock_requests.where(F.col("rsc_objid") != 0)
-    waiting = (locks.where(F.col("req_status") == "WAIT")
-               .select(*res, F.col("req_spid").alias("waiter_spid")).distinct())
-    holding = (locks.where(F.col("req_status") == "GRANT")
-               .select(*res, F.col("req_spid").alias("holder_spid")).distinct())
+    waiting = once(locks.where(F.col("req_status") == "WAIT"), [*res, F.col("req_spid").alias("waiter_spid")], joined_on=res)
+    holding = once(locks.where(F.col("req_status") == "GRANT"), [*res, F.col("req_spid").alias("holder_spid")], joined_on=res)
     return (waiting.join(holding, res).where(F.col("waiter_spid") != F.col("holder_spid"))
             .select(*res, "waiter_spid", "holder_spid"))

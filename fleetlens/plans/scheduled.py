@@ -81,6 +81,10 @@ def run_reports(spark: SparkSession, folder: str, out_root: str, start: dt.datet
         name, plan = item
         path = join_path(out_root, name, f"report_window={window_name(start, end)}")
         rows = with_capture_date(plan)
+        # Equal names and texts compress well side by side, so rows are sorted by them before they move to their files.
+        # Spark drops a sort that only a shuffle follows; the count in between keeps it.
+        texts = [column for column, kind in rows.dtypes if kind == "string"]
+        rows = rows.sortWithinPartitions("server_id", CAPTURE_DATE, *texts).observe("rows_moved", F.count(F.lit(1)))
         write_partitioned(rows, path, ["server_id", CAPTURE_DATE], replace_all=True)
         written = spark.read.schema(rows.schema).parquet(path)
         return name, path, written.count()
